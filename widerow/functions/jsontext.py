@@ -23,8 +23,10 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -36,6 +38,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
+# The parse helpers travel with the UDF, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MEMBER_TYPE = StructType(
     [
         StructField("name", StringType()),
@@ -67,13 +72,15 @@ def _reject_constant(name: str):
     raise ValueError(f"not a JSON value: {name}")
 
 
-_DECODER = json.JSONDecoder(
-    object_pairs_hook=_Object,
-    parse_float=_Number,
-    parse_int=_Number,
-    parse_constant=_reject_constant,
-    strict=True,
-)
+def make_decoder() -> json.JSONDecoder:
+    """A strict RFC 8259 decoder that keeps number text and every (name, value) pair of an object."""
+    return json.JSONDecoder(
+        object_pairs_hook=_Object,
+        parse_float=_Number,
+        parse_int=_Number,
+        parse_constant=_reject_constant,
+        strict=True,
+    )
 
 _SURROGATE = re.compile("[\ud800-\udfff]")
 
@@ -133,12 +140,12 @@ def to_json_text(value) -> str:
     return "null"
 
 
-def parse_line(line):
+def parse_line(line, decoder: json.JSONDecoder | None = None):
     """Parse one line into ``(status, members)`` as described in the module docstring."""
     if line is None:
         return "not_json", None
     try:
-        value = _DECODER.decode(line)
+        value = (decoder or make_decoder()).decode(line)
     except (ValueError, RecursionError):
         return "not_json", None
     if not isinstance(value, _Object):
@@ -167,10 +174,11 @@ def parse_line(line):
 @pandas_udf(PARSED_TYPE)
 def parse_json_lines(lines: pd.Series) -> pd.DataFrame:
     """Vectorized parse of a string column into :data:`PARSED_TYPE`."""
+    decoder = make_decoder()
     statuses = []
     members = []
     for line in lines:
-        s, m = parse_line(line)
+        s, m = parse_line(line, decoder)
         statuses.append(s)
         members.append(m)
     return pd.DataFrame({"status": statuses, "members": members})

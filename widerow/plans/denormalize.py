@@ -46,7 +46,7 @@ def _checked_records(spark: SparkSession, path: str, fields: list[str], label: s
     checked = lines.where(
         F.assert_true(
             accepted_condition(doc, fields),
-            F.concat(F.lit(f"rejected {label} line ("), F.coalesce(reject_reason(doc, fields), F.lit("")), F.lit("): "), F.substring("value", 1, 200)),
+            F.concat(F.lit(f"rejected {label} line ("), F.coalesce(reject_reason(doc, fields), F.lit("")), F.lit("): "), F.substring("line", 1, 200)),
         ).isNull()
     )
     return checked.select(F.monotonically_increasing_id().alias("line_id"), *field_columns(fields))
