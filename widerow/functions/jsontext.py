@@ -140,6 +140,66 @@ def to_json_text(value) -> str:
     return "null"
 
 
+def decode_object(line, decoder: json.JSONDecoder):
+    """``(status, {name: last value})``; the dict is None unless the line is one JSON object."""
+    if line is None:
+        return "not_json", None
+    try:
+        value = decoder.decode(line)
+    except (ValueError, RecursionError):
+        return "not_json", None
+    if not isinstance(value, _Object):
+        return "not_object", None
+    return "ok", dict(value)
+
+
+def pick_fields(line: Column | str, fields: list[str], extra: list[str] | None = None) -> Column:
+    """Parse a JSON-lines column straight to the field texts of ``fields``, flat, one string per field.
+
+    The struct has ``status`` ('ok', 'not_json', 'not_object'), ``bad_field`` (the first of
+    ``fields`` in list order whose value has no field text, else NULL) and ``f0``, ``f1``, ... the
+    field texts of ``fields`` then ``extra`` ('' when absent). ``extra`` fields never make a line
+    bad; a value of theirs without a field text gives ''. This is the fast path of the prepare
+    stages: flat string columns cross the Arrow boundary far more cheaply than member arrays.
+    """
+    names = list(fields) + list(extra or [])
+    n_checked = len(fields)
+    schema = StructType(
+        [StructField("status", StringType()), StructField("bad_field", StringType())]
+        + [StructField(f"f{i}", StringType()) for i in range(len(names))]
+    )
+
+    @pandas_udf(schema)
+    def pick(lines: pd.Series) -> pd.DataFrame:
+        decoder = make_decoder()
+        status, bad = [], []
+        cols = [[] for _ in names]
+        for line in lines:
+            st, rec = decode_object(line, decoder)
+            first_bad = None
+            if rec is not None:
+                for i, name in enumerate(names):
+                    if name in rec:
+                        text = field_text(rec[name])
+                        if text is None:
+                            if i < n_checked and first_bad is None:
+                                first_bad = name
+                            text = ""
+                    else:
+                        text = ""
+                    cols[i].append(text)
+            else:
+                for col in cols:
+                    col.append(None)
+            status.append(st)
+            bad.append(first_bad)
+        data = {"status": status, "bad_field": bad}
+        data.update({f"f{i}": col for i, col in enumerate(cols)})
+        return pd.DataFrame(data)
+
+    return pick(F.col(line) if isinstance(line, str) else line)
+
+
 def parse_line(line, decoder: json.JSONDecoder | None = None):
     """Parse one line into ``(status, members)`` as described in the module docstring."""
     if line is None:

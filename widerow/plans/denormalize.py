@@ -26,10 +26,10 @@ from widerow.plans.feeds import (
     MEDIA_FIELDS,
     PLAY_FIELDS,
     USER_FIELDS,
-    accepted_condition,
-    field_columns,
-    reject_reason,
-    with_doc,
+    pick_accepted,
+    pick_reason,
+    picked,
+    picked_columns,
 )
 from widerow.sources.jsonl import read_lines, write_json_lines
 
@@ -41,15 +41,11 @@ def _checked_records(spark: SparkSession, path: str, fields: list[str], label: s
 
     The check sits in a filter, so it runs on every line and cannot be pruned away.
     """
-    doc = F.col("doc")
-    lines = with_doc(read_lines(spark, path))
-    checked = lines.where(
-        F.assert_true(
-            accepted_condition(doc, fields),
-            F.concat(F.lit(f"rejected {label} line ("), F.coalesce(reject_reason(doc, fields), F.lit("")), F.lit("): "), F.substring("line", 1, 200)),
-        ).isNull()
-    )
-    return checked.select(F.monotonically_increasing_id().alias("line_id"), *field_columns(fields))
+    pk = F.col("pk")
+    lines = picked(read_lines(spark, path), fields, [])
+    message = F.concat(F.lit(f"rejected {label} line: "), F.coalesce(pick_reason(pk), F.lit("")), F.lit(" "), F.coalesce(pk["bad_field"], F.lit("")))
+    checked = lines.where(F.assert_true(pick_accepted(pk), message).isNull())
+    return checked.select(F.monotonically_increasing_id().alias("line_id"), *picked_columns(fields))
 
 
 def denormalized_rows(

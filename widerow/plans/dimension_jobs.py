@@ -51,10 +51,7 @@ def dedupe_plays_by_streamid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Plays whose streamid is '' (absent, null or nested) are all kept.
     """
-    doc = F.col("doc")
-    plays = feeds.accepted(stream_lines(spark, tables_dir), feeds.PLAY_FIELDS, RECEIVED).select(
-        *RECEIVED, feeds.value_of(doc, "streamid").alias("streamid"), *feeds.field_columns(feeds.PLAY_FIELDS)
-    )
+    plays = feeds.prepare(stream_lines(spark, tables_dir), feeds.PLAY_FIELDS, keep=RECEIVED, extra=["streamid"])
     cols = ["line_id", "streamid", *feeds.PLAY_FIELDS]
     keyed = plays.where(F.col("streamid") != "")
     first = keyed.groupBy("streamid").agg(F.min(F.struct("received_at", "line_id", *feeds.PLAY_FIELDS)).alias("pick"))

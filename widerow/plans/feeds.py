@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from widerow.functions.jsontext import acceptable, is_object, member, parsed, text_or_empty
+from widerow.functions.jsontext import acceptable, is_object, member, parsed, pick_fields, text_or_empty
 
 # Kept fields of each feed, in list order.
 PLAY_FIELDS = ["message", "version", "user_id", "media_id", "timestamp", "length_min", "device_type", "os"]
@@ -27,9 +27,46 @@ FEED_FIELDS = {
 DENORM_FIELDS = PLAY_FIELDS + MEDIA_FIELDS[1:] + USER_FIELDS[1:]
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before the per-line parse when the input has fewer splits.
+
+    One unsplittable gzip file or one Parquet row group is read by a single task; parsing is the
+    costly step, so such an input is repartitioned first. Inputs already split into at least as
+    many partitions as there are cores, the normal case for large data, are left alone.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target)
+    return lines
+
+
 def with_doc(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parsed struct ``doc`` of the text column ``line_col``."""
-    return lines.withColumn("doc", parsed(line_col))
+    return spread(lines).withColumn("doc", parsed(line_col))
+
+
+def picked(lines: DataFrame, fields: list[str], keep: list[str], extra: list[str] | None = None) -> DataFrame:
+    """``keep`` columns and ``pk``, the flat field pick of ``fields`` (and ``extra``) from ``line``."""
+    base = [c for c in keep if c != "line"]
+    return spread(lines.select(*base, "line")).select(*keep, pick_fields("line", fields, extra).alias("pk"))
+
+
+def pick_accepted(pk: Column | None = None) -> Column:
+    """True for a picked line that the job accepts."""
+    pk = F.col("pk") if pk is None else pk
+    return (pk["status"] == F.lit("ok")) & pk["bad_field"].isNull()
+
+
+def pick_reason(pk: Column | None = None) -> Column:
+    """'not_json', 'not_object', 'bad_value' or NULL for an accepted picked line."""
+    pk = F.col("pk") if pk is None else pk
+    return F.when(pk["status"] != F.lit("ok"), pk["status"]).when(pk["bad_field"].isNotNull(), F.lit("bad_value"))
+
+
+def picked_columns(names: list[str], pk: Column | None = None) -> list[Column]:
+    """The picked field texts as columns named ``names`` (fields then extra, in pick order)."""
+    pk = F.col("pk") if pk is None else pk
+    return [pk[f"f{i}"].alias(name) for i, name in enumerate(names)]
 
 
 def first_bad_field(doc: Column, fields: list[str]) -> Column:
@@ -57,15 +94,9 @@ def accepted_condition(doc: Column, fields: list[str]) -> Column:
 
 def rejected_lines(lines: DataFrame, fields: list[str], table: str) -> DataFrame:
     """Rows of a landing table that the job rejects: table, line_id, reason, field."""
-    doc = F.col("doc")
     return (
-        with_doc(lines.select("line_id", "line"))
-        .select(
-            F.lit(table).alias("table"),
-            "line_id",
-            reject_reason(doc, fields).alias("reason"),
-            F.when(is_object(doc), first_bad_field(doc, fields)).alias("field"),
-        )
+        picked(lines, fields, ["line_id"])
+        .select(F.lit(table).alias("table"), "line_id", pick_reason().alias("reason"), F.col("pk.bad_field").alias("field"))
         .where(F.col("reason").isNotNull())
     )
 
@@ -82,10 +113,14 @@ def field_columns(fields: list[str], doc: Column | None = None) -> list[Column]:
     return [text_or_empty(doc, name).alias(name) for name in fields]
 
 
-def prepare(lines: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Accepted rows reduced to ``keep`` columns (default ``line_id``) and the kept field texts."""
+def prepare(lines: DataFrame, fields: list[str], keep: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
+    """Accepted rows reduced to ``keep`` columns (default ``line_id``) and the field texts of ``fields`` and ``extra``."""
     cols = keep if keep is not None else ["line_id"]
-    return accepted(lines, fields, cols).select(*cols, *field_columns(fields))
+    return (
+        picked(lines, fields, cols, extra)
+        .where(pick_accepted())
+        .select(*cols, *picked_columns(list(fields) + list(extra or [])))
+    )
 
 
 def prepare_plays(stream_lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
