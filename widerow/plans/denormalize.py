@@ -26,12 +26,14 @@ from widerow.plans.feeds import (
     MEDIA_FIELDS,
     PLAY_FIELDS,
     USER_FIELDS,
+    FEED_FIELDS,
     pick_accepted,
     pick_reason,
     picked,
     picked_columns,
 )
 from widerow.sources.jsonl import read_lines, write_json_lines
+from widerow.sources.scratch import new_folder
 
 DENORM_SCHEMA = StructType([StructField(name, StringType()) for name in DENORM_FIELDS])
 
@@ -86,3 +88,81 @@ def denormalize(
 def read_denormalized(spark: SparkSession, output_path: str) -> DataFrame:
     """Read a folder written by :func:`denormalize` back as 17 string columns."""
     return spark.read.schema(DENORM_SCHEMA).option("mode", "FAILFAST").json(output_path)
+
+
+QUARANTINE_COLUMNS = ["table", "line_id", "source_file", "line_no", "line", "reason", "field"]
+
+
+def _parsed_feed(lines: DataFrame, fields: list[str], path: str) -> DataFrame:
+    """Parse every landing line once and store the result as Parquet at ``path``; returns a reader of it.
+
+    Accepted lines keep only their field texts; the raw line is kept only for rejected ones, so the
+    stored table is about the size of the kept fields. Reading the stored table back cuts the
+    lineage: the quarantine and the joins both start from it, and a lost executor re-reads files
+    instead of re-parsing text.
+    """
+    pk = F.col("pk")
+    ok = pick_accepted(pk)
+    rows = picked(lines, fields, ["line_id", "source_file", "line_no", "line"])
+    rows.select(
+        "line_id",
+        "source_file",
+        "line_no",
+        F.when(~ok, F.col("line")).alias("line"),
+        pick_reason(pk).alias("reason"),
+        pk["bad_field"].alias("field"),
+        *picked_columns(fields),
+    ).write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
+def denormalize_landing_with_quarantine(
+    plays_lines: DataFrame,
+    media_lines: DataFrame,
+    users_lines: DataFrame,
+    output_path: str,
+    quarantine_path: str,
+    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
+) -> dict[str, dict[str, int]]:
+    """Denormalize three landing tables in one run, setting rejected lines aside instead of failing.
+
+    Each landing table has ``line_id``, ``source_file``, ``line_no`` and ``line``. Rejected lines
+    go to ``quarantine_path`` (Parquet: table, line_id, source_file, line_no, line, reason, field);
+    accepted lines are denormalized exactly as :func:`denormalize` does and written to
+    ``output_path`` as gzip JSON lines. A quarantined title or profile line removes no play: it
+    simply offers no match. Returns, per table, the number of accepted and quarantined lines,
+    which add up to the table's row count.
+    """
+    spark = plays_lines.sparkSession
+    work = new_folder(spark, "parsed-feeds")
+    parsed = {
+        table: _parsed_feed(lines, FEED_FIELDS[table], f"{work}/{table}")
+        for table, lines in (("stream_lines", plays_lines), ("media_lines", media_lines), ("user_lines", users_lines))
+    }
+    rejected = None
+    for table, rows in parsed.items():
+        part = rows.where(F.col("reason").isNotNull()).select(F.lit(table).alias("table"), *QUARANTINE_COLUMNS[1:])
+        rejected = part if rejected is None else rejected.unionByName(part)
+    rejected.write.parquet(quarantine_path)
+
+    def accepted_rows(table: str) -> DataFrame:
+        return parsed[table].where(F.col("reason").isNull()).select("line_id", *FEED_FIELDS[table])
+
+    rows = denormalized_rows(
+        accepted_rows("stream_lines"), accepted_rows("media_lines"), accepted_rows("user_lines"), max_broadcast_rows
+    ).select(*DENORM_FIELDS)
+    write_json_lines(rows, output_path)
+
+    counts = {table: {"accepted": 0, "quarantined": 0} for table in parsed}
+    tallies = None
+    for table, rows in parsed.items():
+        part = rows.groupBy(F.lit(table).alias("table"), F.col("reason").isNull().alias("accepted")).count()
+        tallies = part if tallies is None else tallies.unionByName(part)
+    for row in tallies.collect():
+        counts[row["table"]]["accepted" if row["accepted"] else "quarantined"] = row["count"]
+    return counts
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Read the quarantine written by :func:`denormalize_landing_with_quarantine`."""
+    return spark.read.parquet(quarantine_path)

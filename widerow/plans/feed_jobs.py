@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from widerow.functions.jsontext import has_member, is_object, member
 from widerow.functions.jsonwrite import json_object
+from widerow.plans import denormalize as denorm
 from widerow.plans import feeds
+from widerow.sources.scratch import new_folder
 from widerow.sources.tables import media_lines, stream_lines, user_lines
 
 
@@ -21,6 +23,23 @@ def validate_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def denormalize_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship over the raw landing tables, rejected lines set aside in a quarantine.
+
+    Writes the wide rows as gzip JSON lines and the quarantine as Parquet, both under the session's
+    shared folder, and returns the wide rows read back.
+    """
+    out = new_folder(spark, "denormalized")
+    denorm.denormalize_landing_with_quarantine(
+        stream_lines(spark, tables_dir),
+        media_lines(spark, tables_dir),
+        user_lines(spark, tables_dir),
+        out,
+        new_folder(spark, "quarantine"),
+    )
+    return denorm.read_denormalized(spark, out)
+
+
 def prepare_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted play lines reduced to line_id and the eight kept play fields as text."""
     return feeds.prepare_plays(stream_lines(spark, tables_dir))
