@@ -32,8 +32,10 @@ def spread(lines: DataFrame) -> DataFrame:
 
     One unsplittable gzip file or one Parquet row group is read by a single task; parsing is the
     costly step, so such an input is repartitioned first. Inputs already split into at least as
-    many partitions as there are cores, the normal case for large data, are left alone.
+    many partitions as there are cores, the normal case for large data, and streams are left alone.
     """
+    if lines.isStreaming:
+        return lines
     target = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < target:
         return lines.repartition(target)
