@@ -197,7 +197,9 @@ def pick_fields(line: Column | str, fields: list[str], extra: list[str] | None =
         data.update({f"f{i}": col for i, col in enumerate(cols)})
         return pd.DataFrame(data)
 
-    return pick(F.col(line) if isinstance(line, str) else line)
+    # Marked nondeterministic so the optimizer evaluates the parse once, where it is written (after
+    # any spreading repartition), instead of copying it into filters pushed below the repartition.
+    return pick.asNondeterministic()(F.col(line) if isinstance(line, str) else line)
 
 
 def parse_line(line, decoder: json.JSONDecoder | None = None):
@@ -245,8 +247,8 @@ def parse_json_lines(lines: pd.Series) -> pd.DataFrame:
 
 
 def parsed(line: Column | str) -> Column:
-    """The parsed struct of a JSON-lines text column."""
-    return parse_json_lines(F.col(line) if isinstance(line, str) else line)
+    """The parsed struct of a JSON-lines text column, evaluated once where it is written (see :func:`pick_fields`)."""
+    return parse_json_lines.asNondeterministic()(F.col(line) if isinstance(line, str) else line)
 
 
 def member(doc: Column, name: str) -> Column:
