@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from widerow.functions import typed
 from widerow.operators.sequence import previous_row, running_totals, time_bucket
 from widerow.plans import feeds
+from widerow.sources.scratch import stored
 from widerow.sources.tables import stream_lines
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -61,7 +62,7 @@ def user_watch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_running_minutes(spark: SparkSession, tables_dir: str, bucket_seconds: int = 3600) -> DataFrame:
     """Each timed play with its 1-based position in the account's history and the running minutes."""
-    facts = timed_facts(spark, tables_dir).select("play_line_id", "user_id", "played_at", "minutes")
+    facts = stored(timed_facts(spark, tables_dir).select("play_line_id", "user_id", "played_at", "minutes"), "timed-plays")
     out = running_totals(
         facts,
         "user_id",
@@ -75,7 +76,7 @@ def user_running_minutes(spark: SparkSession, tables_dir: str, bucket_seconds: i
 
 def play_gaps_per_user(spark: SparkSession, tables_dir: str, bucket_seconds: int = 3600) -> DataFrame:
     """Each timed play with whole seconds since the account's previous play and that play's media_id."""
-    facts = timed_facts(spark, tables_dir).select("play_line_id", "user_id", "played_at", "media_id")
+    facts = stored(timed_facts(spark, tables_dir).select("play_line_id", "user_id", "played_at", "media_id"), "timed-plays")
     out = previous_row(facts, "user_id", ["played_at", "play_line_id"], ["played_at", "media_id"], time_bucket("played_at", bucket_seconds))
     gap = F.floor((F.unix_micros("played_at") - F.unix_micros("prev_played_at")) / F.lit(1_000_000)).cast("long")
     return out.select("play_line_id", "user_id", gap.alias("gap_seconds"), F.col("prev_media_id"))
@@ -83,8 +84,9 @@ def play_gaps_per_user(spark: SparkSession, tables_dir: str, bucket_seconds: int
 
 def sessionize_plays(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
     """Viewing sessions per account: a play starting ``gap_seconds`` or more after the previous one opens a new session."""
-    facts = timed_facts(spark, tables_dir).where(F.col("user_id") != "").select(
-        "play_line_id", "user_id", "played_at", "media_id", "minutes"
+    facts = stored(
+        timed_facts(spark, tables_dir).where(F.col("user_id") != "").select("play_line_id", "user_id", "played_at", "media_id", "minutes"),
+        "timed-plays",
     )
     bucket = time_bucket("played_at", bucket_seconds)
     with_prev = previous_row(facts, "user_id", ["played_at", "play_line_id"], ["played_at"], bucket)
@@ -96,7 +98,7 @@ def sessionize_plays(spark: SparkSession, tables_dir: str, gap_seconds: int = SE
             1,
         ).otherwise(0),
     )
-    numbered = running_totals(starts, "user_id", ["played_at", "play_line_id"], {"session_no": F.col("starts")}, bucket)
+    numbered = running_totals(stored(starts, "session-starts"), "user_id", ["played_at", "play_line_id"], {"session_no": F.col("starts")}, bucket)
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("played_at").alias("session_start"),
         F.max("played_at").alias("session_end"),
@@ -119,7 +121,7 @@ def concurrent_streams_per_user(spark: SparkSession, tables_dir: str, bucket_sec
         "play_line_id",
         F.explode(F.array(F.struct(F.col("played_at").alias("at"), F.lit(1).alias("delta")), F.struct(ends.alias("at"), F.lit(-1).alias("delta")))).alias("e"),
     ).select("user_id", "play_line_id", F.col("e.at").alias("at"), F.col("e.delta").alias("delta"))
-    running = running_totals(events, "user_id", ["at", "delta", "play_line_id"], {"open": F.col("delta")}, time_bucket("at", bucket_seconds))
+    running = running_totals(stored(events, "play-edges"), "user_id", ["at", "delta", "play_line_id"], {"open": F.col("delta")}, time_bucket("at", bucket_seconds))
     return running.groupBy("user_id").agg(
         F.sum(F.when(F.col("delta") == 1, 1).otherwise(0)).cast("long").alias("plays"),
         F.max("open").cast("int").alias("max_concurrent"),
