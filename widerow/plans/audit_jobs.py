@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widerow.functions.jsontext import has_member, is_object, member
@@ -168,30 +168,34 @@ def repeated_name_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def field_presence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per table and top-level name: object lines having it, lacking it, and the JSON kinds it holds."""
+    """Per table and top-level name: object lines having it, lacking it, and the JSON kinds it holds.
+
+    One parse and one aggregation per table: every object line yields one row per member (one row
+    with no member for ``{}``), and the rows at position 0 or with no member count the object
+    lines. The per-name result is small (one row per field name), so the total is summed over it.
+    """
     frames = []
     for table in FEEDS:
         objects = feeds.with_doc(landing(spark, tables_dir, table).select("line")).where(is_object(F.col("doc")))
-        total = objects.agg(F.count(F.lit(1)).alias("objects")).withColumn("table", F.lit(table))
+        rows = objects.select(F.posexplode_outer("doc.members").alias("pos", "m"))
         kind = F.col("m.kind")
-        per_name = (
-            objects.select(F.explode("doc.members").alias("m"))
-            .groupBy(F.col("m.name").alias("name"))
-            .agg(
-                F.count(F.lit(1)).alias("present"),
-                F.count(F.when(kind == "string", 1)).alias("strings"),
-                F.count(F.when((kind == "string") & (F.col("m.text") == ""), 1)).alias("empty_strings"),
-                F.count(F.when(kind == "number", 1)).alias("numbers"),
-                F.count(F.when(kind == "boolean", 1)).alias("booleans"),
-                F.count(F.when(kind == "null", 1)).alias("nulls"),
-                F.count(F.when(kind == "array", 1)).alias("arrays"),
-                F.count(F.when(kind == "object", 1)).alias("objects_"),
-            )
-            .withColumn("table", F.lit(table))
+        per_name = rows.groupBy(F.col("m.name").alias("name")).agg(
+            F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("line_starts"),
+            F.count("m").alias("present"),
+            F.count(F.when(kind == "string", 1)).alias("strings"),
+            F.count(F.when((kind == "string") & (F.col("m.text") == ""), 1)).alias("empty_strings"),
+            F.count(F.when(kind == "number", 1)).alias("numbers"),
+            F.count(F.when(kind == "boolean", 1)).alias("booleans"),
+            F.count(F.when(kind == "null", 1)).alias("nulls"),
+            F.count(F.when(kind == "array", 1)).alias("arrays"),
+            F.count(F.when(kind == "object", 1)).alias("objects_"),
         )
+        total = F.sum("line_starts").over(Window.partitionBy())
         frames.append(
-            per_name.join(F.broadcast(total), "table").select(
-                "table", "name", "present", (F.col("objects") - F.col("present")).alias("absent"),
+            per_name.withColumn("lines", total)
+            .where(F.col("name").isNotNull())
+            .select(
+                F.lit(table).alias("table"), "name", "present", (F.col("lines") - F.col("present")).alias("absent"),
                 "strings", "empty_strings", "numbers", "booleans", "nulls", "arrays", F.col("objects_").alias("objects"),
             )
         )
