@@ -97,6 +97,37 @@ def duplicate_play_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# The same report stated in plain SQL over the three landing tables (DuckDB dialect), used as a check.
+REDELIVERED_FILES_SQL = """
+WITH all_rows AS (
+    SELECT 'stream_lines' AS feed, source_file, received_at, line_no, line FROM stream_lines
+    UNION ALL SELECT 'media_lines', source_file, received_at, line_no, line FROM media_lines
+    UNION ALL SELECT 'user_lines', source_file, received_at, line_no, line FROM user_lines
+),
+deliveries AS (
+    SELECT feed, source_file, received_at, count(*) AS lines FROM all_rows GROUP BY feed, source_file, received_at
+),
+files AS (
+    SELECT feed, source_file, count(*) AS deliveries, min(received_at) AS first_received_at,
+           max(received_at) AS last_received_at, arg_min(lines, received_at) AS first_lines
+    FROM deliveries GROUP BY feed, source_file HAVING count(*) >= 2
+),
+copies AS (
+    SELECT r.feed, r.source_file, r.received_at, r.line_no, r.line, count(*) AS n
+    FROM all_rows r JOIN files f ON r.feed = f.feed AND r.source_file = f.source_file
+    GROUP BY r.feed, r.source_file, r.received_at, r.line_no, r.line
+),
+pairs AS (
+    SELECT feed, source_file, line_no, line, count(*) AS holders, min(n) AS lo, max(n) AS hi
+    FROM copies GROUP BY feed, source_file, line_no, line
+)
+SELECT f.feed AS "table", f.source_file, f.deliveries, f.first_received_at, f.last_received_at, f.first_lines,
+       bool_and(p.holders = f.deliveries AND p.lo = p.hi) AS identical
+FROM files f JOIN pairs p ON p.feed = f.feed AND p.source_file = f.source_file
+GROUP BY f.feed, f.source_file, f.deliveries, f.first_received_at, f.last_received_at, f.first_lines
+"""
+
+
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files delivered more than once (same source_file, several received_at), and whether the copies are identical.
 
