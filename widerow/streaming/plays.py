@@ -92,6 +92,10 @@ def dedupe_plays_stream(lines: DataFrame, output_path: str, checkpoint_path: str
     Seen streamids live in the query's state store, so they survive restarts. Within a micro-batch
     the earliest copy by (received_at, line_id) is kept. Plays with an empty streamid bypass the
     state and always pass, so they never form one oversized group.
+
+    The state keeps one flag per streamid ever seen, so it grows with the plays; on large streams
+    run it with the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``), which
+    keeps state on local disk instead of executor memory.
     """
     plays = _accepted_plays(lines, ["line_id", "received_at"], ["streamid"])
     keyed = plays.where(F.col("streamid") != "").groupBy("streamid").applyInPandasWithState(
@@ -167,7 +171,9 @@ def sliding_active_users_stream(
     Each play is expanded to the windows holding it; a stateful ``dropDuplicates`` on (window,
     user_id) passes each pair the first time it is seen, and each micro-batch writes how many new
     pairs every window got. The state is keyed by pair, so a heavily active account adds one key
-    per window and no group grows with the data.
+    per window and no group grows with the data. Without a watermark no late play is dropped and
+    the pairs stay in state; where late data has a known horizon, a watermark on played_at before
+    this job would let closed windows leave the state.
     """
     plays = _timed_plays(lines).where(F.col("user_id") != "")
     pairs = plays.select(F.window("played_at", length, slide).alias("w"), "user_id").select(
