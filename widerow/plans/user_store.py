@@ -29,6 +29,8 @@ def bucket_of(user_id: str, buckets: int) -> F.Column:
 
 
 def _write_buckets(rows: DataFrame, path: str, buckets: int, overwrite: bool) -> None:
+    # The table holds one row per user_id, so hash buckets are even in size: one task per bucket
+    # writes one file per bucket folder with no task larger than a bucket.
     writer = rows.select(*TABLE_COLUMNS, bucket_of("user_id", buckets).alias("bucket")).repartition("bucket").write
     if overwrite:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -55,14 +57,15 @@ def merge_user_batch(spark: SparkSession, path: str, batch: DataFrame, buckets:
     stored = spark.read.parquet(path)
     latest = latest_users(batch).select(*TABLE_COLUMNS).withColumn("bucket", bucket_of("user_id", buckets))
 
+    # At most ``buckets`` rows, so broadcasting it is bounded; it prunes both scans to touched buckets.
+    touched = F.broadcast(latest.select("bucket").distinct())
+
     actions_path = new_folder(spark, "user-merge-actions")
-    present = stored.select("user_id", "bucket", F.lit(True).alias("present"))
+    present = stored.join(touched, "bucket", "left_semi").select("user_id", "bucket", F.lit(True).alias("present"))
     latest.join(present, ["bucket", "user_id"], "left").select(
         "user_id", F.when(F.col("present"), F.lit("updated")).otherwise(F.lit("inserted")).alias("action")
     ).write.parquet(actions_path)
 
-    # At most ``buckets`` rows, so broadcasting it is bounded; it prunes the scan to touched buckets.
-    touched = F.broadcast(latest.select("bucket").distinct())
     kept = stored.join(touched, "bucket", "left_semi").join(latest.select("bucket", "user_id"), ["bucket", "user_id"], "left_anti")
     _write_buckets(kept.select(*TABLE_COLUMNS).unionByName(latest.select(*TABLE_COLUMNS)), path, buckets, overwrite=True)
 
