@@ -59,14 +59,13 @@ def keyless_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.count(F.when(feeds.value_of(doc, f) == "", 1)).alias(f"{f}_empty"),
                 F.count(F.when(~has_member(doc, f), 1)).alias(f"{f}_absent"),
             ]
-        counts = acc.agg(*aggs)
-        for f in keys:
-            frames.append(
-                counts.select(
-                    F.lit(table).alias("table"), F.lit(f).alias("field"),
-                    F.col(f"{f}_empty").alias("empty_rows"), F.col(f"{f}_absent").alias("absent_rows"),
-                )
-            )
+        # One aggregate per table, turned into one row per key, so each table is parsed once.
+        per_key = F.explode(
+            F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"{f}_empty").alias("empty_rows"), F.col(f"{f}_absent").alias("absent_rows")) for f in keys])
+        ).alias("k")
+        frames.append(
+            acc.agg(*aggs).select(per_key).select(F.lit(table).alias("table"), "k.field", "k.empty_rows", "k.absent_rows")
+        )
     return _union(frames)
 
 
