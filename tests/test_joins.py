@@ -3,7 +3,7 @@ import gzip
 import os
 
 import pytest
-from conftest import lines_frame
+from frames import lines_frame
 
 import brute
 from widerow.operators import records

@@ -2,7 +2,7 @@ import collections
 import os
 
 import pytest
-from conftest import lines_frame
+from frames import lines_frame
 from test_joins import brute_denormalized, prepared_rows
 
 import brute
