@@ -64,3 +64,23 @@ def test_asof_profile_is_the_last_version_received_by_play_time(spark, case):
                 if order[0] <= t and (best is None or order > best[0]):
                     best = (order, u)
         assert got[line_id] == ((best[0][1], best[1][1]) if best else (None, None))
+
+
+def test_dedupe_keeps_the_first_copy_of_each_streamid(spark, case):
+    tables, _, received = case
+    from widerow.plans import feeds
+
+    plays = {r["line_id"]: r for r in feeds.prepare(landing(spark, tables, "stream_lines"), feeds.PLAY_FIELDS, extra=["streamid"]).collect()}
+    first = {}
+    kept = set()
+    for line_id, r in plays.items():
+        if r["streamid"] == "":
+            kept.add(line_id)
+            continue
+        order = (received[("stream_lines", line_id)], line_id)
+        if r["streamid"] not in first or order < first[r["streamid"]]:
+            first[r["streamid"]] = order
+    kept |= {order[1] for order in first.values()}
+    got = [r["line_id"] for r in dimension_jobs.dedupe_plays_by_streamid(spark, tables).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == kept

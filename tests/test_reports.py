@@ -68,3 +68,13 @@ def test_unmatched_rows_match_plain_set_checks(spark, case):
         else:
             expected_left[(k, False)] += 1
     assert left == expected_left
+
+
+def test_join_fanout_audit_matches_plain_counts(spark, case):
+    tables, prep = case
+    plays = collections.Counter(p[3] for p in prep["stream_lines"].values())
+    media = collections.Counter(m[0] for m in prep["media_lines"].values())
+    output = collections.Counter(row[3:][3] for row in brute_denormalized(prep))
+    expected = {k: (plays[k], media[k], plays[k] * media[k], output[k]) for k in set(plays) | set(media)}
+    got = {r["media_id"]: (r["plays"], r["media_rows"], r["media_play_rows"], r["output_rows"]) for r in report_jobs.join_fanout_audit(spark, tables).collect()}
+    assert got == expected

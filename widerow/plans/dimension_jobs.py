@@ -52,11 +52,11 @@ def dedupe_plays_by_streamid(spark: SparkSession, tables_dir: str) -> DataFrame:
     Plays whose streamid is '' (absent, null or nested) are all kept.
     """
     plays = feeds.prepare(stream_lines(spark, tables_dir), feeds.PLAY_FIELDS, keep=RECEIVED, extra=["streamid"])
-    cols = ["line_id", "streamid", *feeds.PLAY_FIELDS]
-    keyed = plays.where(F.col("streamid") != "")
-    first = keyed.groupBy("streamid").agg(F.min(F.struct("received_at", "line_id", *feeds.PLAY_FIELDS)).alias("pick"))
-    kept = first.select(F.col("pick.line_id").alias("line_id"), "streamid", *[F.col(f"pick.{f}").alias(f) for f in feeds.PLAY_FIELDS])
-    return kept.unionByName(plays.where(F.col("streamid") == "").select(*cols))
+    # One aggregation: a play without a streamid is its own group (keyed also by its line_id), so
+    # keyless plays neither merge nor form one large group.
+    own = F.when(F.col("streamid") == "", F.col("line_id")).alias("own")
+    first = plays.groupBy("streamid", own).agg(F.min(F.struct("received_at", "line_id", *feeds.PLAY_FIELDS)).alias("pick"))
+    return first.select(F.col("pick.line_id").alias("line_id"), "streamid", *[F.col(f"pick.{f}").alias(f) for f in feeds.PLAY_FIELDS])
 
 
 def user_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:

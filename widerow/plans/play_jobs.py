@@ -8,7 +8,7 @@ heavily shared account from landing in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widerow.functions import typed
@@ -153,7 +153,12 @@ def hourly_play_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accounts grouped by the Monday of their first play's week, with how many play in each later week."""
+    """Accounts grouped by the Monday of their first play's week, with how many play in each later week.
+
+    One parse and one pass: the distinct (account, week) rows get their account's first week by a
+    window per account (at most one row per week, so no account is large), and the cohort's size
+    is its offset-0 count, since every account is active in its own first week.
+    """
     day = _unix_date("played_at")
     weeks = (
         timed_facts(spark, tables_dir)
@@ -161,19 +166,15 @@ def weekly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("user_id", (day - F.pmod(day + 3, F.lit(7))).alias("week"))
         .distinct()
     )
-    cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort"))
-    active = weeks.join(cohorts, "user_id").select("cohort", (F.col("week") - F.col("cohort")).alias("d"), "user_id")
-    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_users"))
-    return (
-        active.groupBy("cohort", "d")
-        .agg(F.count(F.lit(1)).alias("active_users"))
-        .join(sizes, "cohort")
-        .select(
-            F.date_from_unix_date("cohort").alias("cohort_week"),
-            (F.col("d") / 7).cast("int").alias("week_offset"),
-            "cohort_users",
-            "active_users",
-        )
+    with_cohort = weeks.withColumn("cohort", F.min("week").over(Window.partitionBy("user_id")))
+    counts = with_cohort.groupBy("cohort", (F.col("week") - F.col("cohort")).alias("d")).agg(F.count(F.lit(1)).alias("active_users"))
+    # The aggregate has one row per cohort and offset, so this window is small.
+    size = F.max(F.when(F.col("d") == 0, F.col("active_users"))).over(Window.partitionBy("cohort"))
+    return counts.select(
+        F.date_from_unix_date("cohort").alias("cohort_week"),
+        (F.col("d") / 7).cast("int").alias("week_offset"),
+        size.alias("cohort_users"),
+        "active_users",
     )
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from widerow.functions import typed
 from widerow.plans import join_jobs
+from widerow.plans.denormalize import denormalized_rows
+from widerow.sources.scratch import stored
 
 TOP_TITLES_PER_COUNTRY = 10
 
@@ -123,10 +125,11 @@ def plays_exceeding_runtime(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per media_id in plays or titles: plays, title rows, their product and the flagship's rows."""
-    plays, media, _ = join_jobs.prepared(spark, tables_dir)
+    # Each feed is parsed once and stored; the three counts all read the stored rows.
+    plays, media, users = (stored(df, "prepared-feed") for df in join_jobs.prepared(spark, tables_dir))
     p = plays.groupBy("media_id").agg(F.count(F.lit(1)).alias("plays"))
     m = media.groupBy("media_id").agg(F.count(F.lit(1)).alias("media_rows"))
-    o = join_jobs.denormalized(spark, tables_dir).groupBy("media_id").agg(F.count(F.lit(1)).alias("output_rows"))
+    o = denormalized_rows(plays, media, users).groupBy("media_id").agg(F.count(F.lit(1)).alias("output_rows"))
     both = p.join(m, "media_id", "full").join(o, "media_id", "left")
     zero = F.lit(0).cast("long")
     return both.select(
