@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from widerow.functions.jsontext import has_member, is_object, member
 from widerow.plans import feeds
+from widerow.plans.play_jobs import utc_date
 from widerow.sources.tables import FEEDS, landing, media_lines, stream_lines, user_lines
 
 # Field names each feed is known to carry, kept or not; anything else is schema drift.
@@ -186,6 +187,37 @@ def rejects_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union(frames)
 
 
+REJECT_REASONS = ("not_json", "not_object", "bad_value")
+
+
+def quarantine_reason_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, UTC delivery day and reject reason: rejected lines, lines delivered and their ratio.
+
+    Every reason gets a row for every day the feed delivered anything, zeros included, so a
+    producer that starts sending bad lines shows as a step in the series. One partial aggregate
+    per task and one small shuffle by day per feed; the result has days x 3 rows per feed.
+    """
+    frames = []
+    for table in FEEDS:
+        lines = feeds.with_doc(landing(spark, tables_dir, table).select("received_at", "line"))
+        reason = feeds.reject_reason(F.col("doc"), feeds.FEED_FIELDS[table])
+        per_day = (
+            lines.select(utc_date("received_at").alias("delivery_date"), reason.alias("reason"))
+            .groupBy("delivery_date")
+            .agg(F.count(F.lit(1)).alias("delivered_lines"), *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REJECT_REASONS])
+        )
+        stacked = ", ".join(f"'{r}', {r}" for r in REJECT_REASONS)
+        frames.append(
+            per_day.select(
+                F.lit(table).alias("table"),
+                "delivery_date",
+                F.expr(f"stack({len(REJECT_REASONS)}, {stacked}) as (reason, rejected_lines)"),
+                "delivered_lines",
+            ).withColumn("rejected_share", F.col("rejected_lines") / F.col("delivered_lines"))
+        )
+    return _union(frames)
+
+
 def repeated_name_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object lines that give one top-level name two or more times, with the last occurrence's field text."""
     frames = [
