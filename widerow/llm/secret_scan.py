@@ -116,7 +116,7 @@ def secrets():
             kinds = Counter(kind for _, kind, _ in known)
             digest = hashlib.sha256(written(known).encode()).hexdigest()
             rows.append((kinds[0], kinds[1], kinds[2], len(random), digest, written(sorted(known + random))))
-        return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "n_random", "base_sha256", "spans"])
+        return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "n_random", "base_sha256", "spans"], dtype=object)
 
     return of_texts.asNondeterministic()
 

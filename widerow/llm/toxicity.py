@@ -95,7 +95,7 @@ def learn_lexicon(sample: DataFrame) -> list[dict[str, float]]:
         for batch in batches:
             for half, label, text in zip(batch["half"], batch["label"], batch["text"]):
                 found = {e for word in set(text.split()) for e in entries(plain_word(word))}
-                yield pd.DataFrame({"entry": sorted(found), "half": half, "label": label})
+                yield pd.DataFrame({"entry": pd.Series(sorted(found), dtype=object), "half": half, "label": label})
 
     def sums(rows: str) -> list[Column]:
         return [F.count_if((F.col("half") == h) & (F.col("label") == k)).alias(f"{rows}{h}{k}") for h in (0, 1) for k in (0, 1)]
