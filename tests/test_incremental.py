@@ -46,7 +46,7 @@ def test_runs_in_steps_with_a_lost_ledger_give_the_whole_result(spark, data_root
             break
         done += step
     assert done == total_files
-    got = _bag(incremental.read_incremental_output(spark, output).collect())
+    got = _bag(incremental.read_incremental_output(spark, output, ledger).collect())
     assert got == expected_rows(spark, tables)
     assert incremental.read_ledger(spark, ledger).select("source_file").distinct().count() == total_files
 

@@ -1,4 +1,5 @@
 import datetime
+import shutil
 
 from widerow.plans import user_store
 
@@ -47,10 +48,27 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     rows = [(f"u{i}", i, "US", "", "", "paid", ts(1)) for i in range(40)]
     path = tmp_path / "users"
     user_store.create_user_table(spark.createDataFrame(rows, COLS), str(path), buckets=8)
-    before = {p.name: sorted(f.name for f in p.iterdir()) for p in path.iterdir() if p.is_dir()}
+    before = {p.name: sorted(f.name for f in p.iterdir()) for p in (path / "rows").iterdir() if p.is_dir()}
     batch = spark.createDataFrame([("u7", 100, "FR", "", "", "free", ts(20))], COLS)
     user_store.merge_user_batch(spark, str(path), batch, buckets=8).collect()
-    after = {p.name: sorted(f.name for f in p.iterdir()) for p in path.iterdir() if p.is_dir()}
+    after = {p.name: sorted(f.name for f in p.iterdir()) for p in (path / "rows").iterdir() if p.is_dir()}
     changed = [b for b in before if before[b] != after.get(b)]
     assert len(changed) == 1
     assert len(stored_rows(spark, str(path))) == 40
+
+
+def test_a_merge_stopped_before_publishing_changes_nothing(spark, tmp_path):
+    path = str(tmp_path / "users")
+    user_store.create_user_table(spark.createDataFrame([(f"u{i}", i, "US", "", "", "paid", ts(1)) for i in range(9)], COLS), path, buckets=2)
+    before = stored_rows(spark, path)
+    batch = spark.createDataFrame([("u7", 100, "FR", "", "", "free", ts(20)), ("new", 101, "FR", "", "", "free", ts(20))], COLS)
+    shutil.copytree(f"{path}/versions", tmp_path / "published")
+    user_store.merge_user_batch(spark, path, batch, buckets=2)
+    merged = stored_rows(spark, path)
+    # The rows of a merge are there, but the table of versions is still the one from before it.
+    shutil.rmtree(f"{path}/versions")
+    shutil.copytree(tmp_path / "published", f"{path}/versions")
+    spark.catalog.refreshByPath(path)
+    assert stored_rows(spark, path) == before
+    user_store.merge_user_batch(spark, path, batch, buckets=2)
+    assert stored_rows(spark, path) == merged and len(merged) == 10

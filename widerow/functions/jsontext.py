@@ -15,7 +15,6 @@ Parsed form of one line (column type :data:`PARSED_TYPE`)::
                text    decoded string, number source text, 'true'/'false'; NULL otherwise
                ftext   field text: ``text`` for scalars, the element's field text for a
                        one-element array whose element has one; NULL when not acceptable
-               json    compact JSON text of an array or object value (numbers as written)
                count   how many times the name appears in the line (last one wins)
 """
 
@@ -47,7 +46,6 @@ MEMBER_TYPE = StructType(
         StructField("kind", StringType()),
         StructField("text", StringType()),
         StructField("ftext", StringType()),
-        StructField("json", StringType()),
         StructField("count", IntegerType()),
     ]
 )
@@ -122,22 +120,62 @@ def field_text(value):
     return scalar_text(value)
 
 
-def to_json_text(value) -> str:
-    """Compact JSON text; numbers as written, the last copy of a repeated name kept."""
-    if isinstance(value, _Object):
-        last = dict(value)
-        return "{" + ",".join(
-            json.dumps(_clean(k), ensure_ascii=False) + ":" + to_json_text(v) for k, v in last.items()
-        ) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(to_json_text(v) for v in value) + "]"
-    if isinstance(value, _Number):
-        return str.__str__(value)
-    if isinstance(value, str):
-        return json.dumps(_clean(value), ensure_ascii=False)
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    return "null"
+_TOKEN = re.compile(
+    r'[ \t\n\r]*(?:("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")'
+    r"|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)|(true|false|null)|([\[\]{},:]))"
+)
+_WORDS = {"true": True, "false": False, "null": None}
+
+
+def decode_nested(line: str):
+    """The value of a JSON text of any nesting depth, as the decoder gives it; ValueError if it is not JSON.
+
+    Open arrays and objects are kept in a list, so depth costs memory only. ``want`` is what may come next.
+    """
+    stack: list[list] = [[]]
+    names: list[str] = []
+    want, at = "value", 0
+    while token := _TOKEN.match(line, at):
+        at = token.end()
+        string, number, word, mark = token.groups()
+        parent = stack[-1]
+        named = isinstance(parent, _Object)
+        if mark == "," and want == "more" and len(stack) > 1:
+            want = "name" if named else "value"
+            continue
+        if mark == ":" and want == "colon":
+            want = "value"
+            continue
+        if string and (want == "name" or (want == "first" and named)):
+            names.append(json.loads(string))
+            want = "colon"
+            continue
+        if mark in ("]", "}") and want in ("first", "more") and len(stack) > 1 and named == (mark == "}"):
+            value = stack.pop()
+        elif want == "value" or (want == "first" and not named):
+            if mark in ("[", "{"):
+                stack.append(_Object() if mark == "{" else [])
+                want = "first"
+                continue
+            if mark:
+                raise ValueError(f"unexpected {mark}")
+            value = json.loads(string) if string else _Number(number) if number else _WORDS[word]
+        else:
+            raise ValueError(f"unexpected {token.group().strip()}")
+        parent = stack[-1]
+        parent.append((names.pop(), value) if isinstance(parent, _Object) else value)
+        want = "more"
+    if len(stack) > 1 or want != "more" or line[at:].strip(" \t\n\r"):
+        raise ValueError("not one JSON value")
+    return stack[0][0]
+
+
+def decode(line: str, decoder: json.JSONDecoder):
+    """The value of a JSON text; ValueError if it is not JSON."""
+    try:
+        return decoder.decode(line)
+    except RecursionError:
+        return decode_nested(line)
 
 
 def decode_object(line, decoder: json.JSONDecoder):
@@ -145,8 +183,8 @@ def decode_object(line, decoder: json.JSONDecoder):
     if line is None:
         return "not_json", None
     try:
-        value = decoder.decode(line)
-    except (ValueError, RecursionError):
+        value = decode(line, decoder)
+    except ValueError:
         return "not_json", None
     if not isinstance(value, _Object):
         return "not_object", None
@@ -207,8 +245,8 @@ def parse_line(line, decoder: json.JSONDecoder | None = None):
     if line is None:
         return "not_json", None
     try:
-        value = (decoder or make_decoder()).decode(line)
-    except (ValueError, RecursionError):
+        value = decode(line, decoder or make_decoder())
+    except ValueError:
         return "not_json", None
     if not isinstance(value, _Object):
         return "not_object", None
@@ -219,14 +257,12 @@ def parse_line(line, decoder: json.JSONDecoder | None = None):
         last[name] = v
     members = []
     for name, v in last.items():
-        kind = kind_of(v)
         members.append(
             {
                 "name": _clean(name),
-                "kind": kind,
+                "kind": kind_of(v),
                 "text": scalar_text(v),
                 "ftext": field_text(v),
-                "json": to_json_text(v) if kind in ("array", "object") else None,
                 "count": counts[name],
             }
         )

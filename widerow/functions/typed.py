@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The feed's event-time form, e.g. '2020-10-05 18:03:04 UTC'.
-TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
+TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC\z"
 
 # A JSON number: optional minus, digits without a leading zero, optional fraction and exponent.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Four ASCII digits, e.g. a birth year.
-FOUR_DIGITS = r"^[0-9]{4}$"
+FOUR_DIGITS = r"^[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """The flagship job: enrich every play with its title's and its user's kept fields.
 
-Plan, as one lazy DataFrame ending in a single write::
+Plan; each feed's checked fields are stored once, then joined in one write::
 
     plays  text -> parse -> check -> 8 fields --+
                                                  +-- broadcast hash join on media_id --+
@@ -33,7 +33,7 @@ from widerow.plans.feeds import (
     picked_columns,
 )
 from widerow.sources.jsonl import read_lines, write_json_lines
-from widerow.sources.scratch import new_folder
+from widerow.sources.scratch import new_folder, stored
 
 DENORM_SCHEMA = StructType([StructField(name, StringType()) for name in DENORM_FIELDS])
 
@@ -41,13 +41,14 @@ DENORM_SCHEMA = StructType([StructField(name, StringType()) for name in DENORM_F
 def _checked_records(spark: SparkSession, path: str, fields: list[str], label: str) -> DataFrame:
     """Read gzip JSON lines and reduce them to ``fields``; any rejected line fails the job.
 
-    The check sits in a filter, so it runs on every line and cannot be pruned away.
+    The checked rows are stored before any join, so every line is checked even where another feed is empty, and
+    Spark knows the sizes it plans the joins with.
     """
     pk = F.col("pk")
     lines = picked(read_lines(spark, path), fields, [])
     message = F.concat(F.lit(f"rejected {label} line: "), F.coalesce(pick_reason(pk), F.lit("")), F.lit(" "), F.coalesce(pk["bad_field"], F.lit("")))
     checked = lines.where(F.assert_true(pick_accepted(pk), message).isNull())
-    return checked.select(F.monotonically_increasing_id().alias("line_id"), *picked_columns(fields))
+    return stored(checked.select(F.monotonically_increasing_id().alias("line_id"), *picked_columns(fields)), f"checked-{label}")
 
 
 def denormalized_rows(

@@ -2,16 +2,16 @@
 
 State lives in two tables next to each other:
 
-* the output, Parquet partitioned by ``delivery_date`` (the UTC date the play file landed), with
-  the 17 wide fields plus ``source_file``;
+* the output, Parquet partitioned by ``run_id`` and ``delivery_date`` (the UTC date the play file
+  landed), with the 17 wide fields plus ``source_file``;
 * a ledger of processed source files, appended once a run's output is committed.
 
 A run takes the first delivery of every source file missing from the ledger (in received_at
 order, optionally at most ``max_files``), denormalizes its accepted lines against the whole title
-and user tables, and rewrites only the delivery days it touches by dynamic partition overwrite.
-A touched day is rewritten as its stored rows minus those of this run's files plus the new rows,
-so a run stopped after writing output but before recording its files is simply done again on the
-next start: nothing is lost or doubled. Later deliveries of a recorded file are skipped whole.
+and user tables, adds them to the output under its own run id, and then records the files. Stored
+rows are never rewritten. A row counts only if the ledger has its file under the same run, so
+whatever a stopped run left behind is ignored and its files are simply done again: nothing is lost or
+doubled. Later deliveries of a recorded file are skipped whole.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def denormalize_new_files(
     rows (``line_id`` and their kept fields).
     """
     spark = play_lines.sparkSession
-    run_id = uuid.uuid4().hex
+    run_id = f"run-{uuid.uuid4().hex}"
     # The run's file list is small (one row per file) and is stored so every step sees the same files.
     run_path = new_folder(spark, "incremental-run")
     pending_files(play_lines, read_ledger(spark, ledger_path), max_files).write.parquet(run_path)
@@ -86,27 +86,17 @@ def denormalize_new_files(
     wide = join_on_text(enriched, users.drop("line_id"), "user_id", max_broadcast_rows=None)
     new_rows = wide.select(*DENORM_FIELDS, "source_file", utc_date("received_at").alias("delivery_date"))
 
-    if _exists(spark, output_path):
-        stored = spark.read.parquet(output_path)
-        days = files.select(utc_date("received_at").alias("delivery_date")).distinct()
-        # At most one row per calendar day, so broadcasting it is bounded; it prunes the scan to touched days.
-        kept = stored.join(F.broadcast(days), "delivery_date", "left_semi").join(files.select("source_file"), "source_file", "left_anti")
-        new_rows = kept.select(*DENORM_FIELDS, "source_file", "delivery_date").unionByName(new_rows)
     # No repartition by day: a day holds a large share of the plays, so every task writes its own
     # file into each day it holds rather than one task writing a whole day.
-    (
-        new_rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("delivery_date")
-        .parquet(output_path)
-    )
+    new_rows.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id", "delivery_date").parquet(output_path)
     files.select("source_file", "received_at", F.lit(run_id).alias("run_id")).write.mode("append").parquet(ledger_path)
     return recorded
 
 
-def read_incremental_output(spark: SparkSession, output_path: str) -> DataFrame:
+def read_incremental_output(spark: SparkSession, output_path: str, ledger_path: str) -> DataFrame:
     """The 17 wide fields and delivery_date of every processed play."""
-    return spark.read.parquet(output_path).select(*OUTPUT_COLUMNS)
+    recorded = read_ledger(spark, ledger_path).select("run_id", "source_file").distinct()
+    return spark.read.parquet(output_path).join(recorded, ["run_id", "source_file"], "left_semi").select(*OUTPUT_COLUMNS)
 
 
 def denormalize_incremental_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,4 +105,4 @@ def denormalize_incremental_by_file(spark: SparkSession, tables_dir: str) -> Dat
     users = prepare(user_lines(spark, tables_dir), USER_FIELDS)
     output, ledger = new_folder(spark, "incremental-output"), new_folder(spark, "incremental-ledger")
     denormalize_new_files(stream_lines(spark, tables_dir), media, users, output, ledger)
-    return read_incremental_output(spark, output)
+    return read_incremental_output(spark, output, ledger)

@@ -108,19 +108,26 @@ def sessionize_plays(spark: SparkSession, tables_dir: str, gap_seconds: int = SE
     ).drop("session_no")
 
 
+# 9999-12-31 23:59:59.999999 UTC.
+LAST_MICROS = 253_402_300_799_999_999
+
+
 def concurrent_streams_per_user(spark: SparkSession, tables_dir: str, bucket_seconds: int = 3600) -> DataFrame:
     """Per account, the most plays running at one instant; a play covers [played_at, played_at + minutes).
 
     A sweep over +1 (start) and -1 (end) events in time order, ends before starts at equal times,
-    with the running sum computed per time bucket and carried across buckets.
+    with the running sum computed per time bucket and carried across buckets. A play that would end
+    after the last timestamp never ends.
     """
     facts = timed_facts(spark, tables_dir).where((F.col("minutes") > 0) & (F.col("user_id") != ""))
-    ends = F.timestamp_micros(F.unix_micros("played_at") + F.round(F.col("minutes") * 60_000_000).cast("long"))
+    length = F.round(F.col("minutes") * 60_000_000).try_cast("long")
+    end = F.try_add(F.unix_micros("played_at"), length)
+    ends = F.when(end <= LAST_MICROS, F.timestamp_micros(end))
     events = facts.select(
         "user_id",
         "play_line_id",
         F.explode(F.array(F.struct(F.col("played_at").alias("at"), F.lit(1).alias("delta")), F.struct(ends.alias("at"), F.lit(-1).alias("delta")))).alias("e"),
-    ).select("user_id", "play_line_id", F.col("e.at").alias("at"), F.col("e.delta").alias("delta"))
+    ).where("e.at IS NOT NULL").select("user_id", "play_line_id", F.col("e.at").alias("at"), F.col("e.delta").alias("delta"))
     running = running_totals(stored(events, "play-edges"), "user_id", ["at", "delta", "play_line_id"], {"open": F.col("delta")}, time_bucket("at", bucket_seconds))
     return running.groupBy("user_id").agg(
         F.sum(F.when(F.col("delta") == 1, 1).otherwise(0)).cast("long").alias("plays"),

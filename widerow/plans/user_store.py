@@ -1,9 +1,9 @@
-"""A stored user dimension kept as Parquet and upserted in place from batches of profile changes.
+"""A stored user dimension kept as Parquet and upserted from batches of profile changes.
 
-Without a transactional table format, "in place" is done the Parquet way: the table is
-partitioned by a hash bucket of ``user_id`` and a merge rewrites, by dynamic partition overwrite,
-only the buckets that the batch touches. Every other bucket's files are left untouched, so a
-daily batch of changes does not rewrite a large table whole.
+The table is partitioned by a hash bucket of ``user_id``. A merge writes a new version of only the
+buckets that the batch touches, beside the old ones, and then publishes these versions in a small table
+that is written last and in one file. Readers take each bucket's latest published version, so a merge that is
+stopped at any point changes nothing and can be run again. Old versions are not removed.
 
 Merge rule: each batch row inserts its ``user_id`` or replaces that user's row, in received_at
 order with ties by line_id, so the row that stands is the batch's latest one for the user.
@@ -12,6 +12,8 @@ Running the same batch again writes the same rows: no stored row changes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,22 +30,34 @@ def bucket_of(user_id: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(user_id)), F.lit(buckets)).cast("int")
 
 
-def _write_buckets(rows: DataFrame, path: str, buckets: int, overwrite: bool) -> None:
+def _versions(spark: SparkSession, path: str) -> DataFrame:
+    """The published version of each bucket: at most one row per bucket."""
+    return spark.read.schema("bucket int, version string").parquet(f"{path}/versions").groupBy("bucket").agg(F.max("version").alias("version"))
+
+
+def _publish_buckets(rows: DataFrame, path: str, buckets: int, number: int) -> None:
+    """Write ``rows`` as version ``number`` of the buckets they are in, then publish that version."""
+    version = f"v{number:09d}-{uuid.uuid4().hex}"
     # The table holds one row per user_id, so hash buckets are even in size: one task per bucket
     # writes one file per bucket folder with no task larger than a bucket.
-    writer = rows.select(*TABLE_COLUMNS, bucket_of("user_id", buckets).alias("bucket")).repartition("bucket").write
-    if overwrite:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("bucket").parquet(path)
+    placed = rows.select(*TABLE_COLUMNS, bucket_of("user_id", buckets).alias("bucket"), F.lit(version).alias("version"))
+    placed.repartition("bucket").write.mode("append").partitionBy("bucket", "version").parquet(f"{path}/rows")
+    written = rows.sparkSession.read.parquet(f"{path}/rows").where(F.col("version") == version).select("bucket", "version").distinct()
+    written.coalesce(1).write.mode("append").parquet(f"{path}/versions")
 
 
 def create_user_table(profiles: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Store one row per user_id (the columns of ``TABLE_COLUMNS``) as a new table at ``path``."""
-    _write_buckets(profiles, path, buckets, overwrite=False)
+    _publish_buckets(profiles, path, buckets, 1)
+
+
+def _published_rows(spark: SparkSession, path: str) -> DataFrame:
+    # At most one version per bucket, so broadcasting them is bounded; they prune the scan.
+    return spark.read.parquet(f"{path}/rows").join(F.broadcast(_versions(spark, path)), ["bucket", "version"], "left_semi")
 
 
 def read_user_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*TABLE_COLUMNS)
+    return _published_rows(spark, path).select(*TABLE_COLUMNS)
 
 
 def merge_user_batch(spark: SparkSession, path: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -51,10 +65,10 @@ def merge_user_batch(spark: SparkSession, path: str, batch: DataFrame, buckets:
 
     Returns the table after the merge with ``action``: 'inserted' (user absent before),
     'updated' (present before and given batch rows, even with equal values) or 'unchanged'.
-    The actions are worked out against the table before the merge and written next to it first,
-    so the returned rows do not depend on the state the overwrite replaced.
+    The actions are worked out against the table before the merge and stored first.
     """
-    stored = spark.read.parquet(path)
+    stored = _published_rows(spark, path)
+    last = _versions(spark, path).agg(F.max("version")).first()[0]
     latest = latest_users(batch).select(*TABLE_COLUMNS).withColumn("bucket", bucket_of("user_id", buckets))
 
     # At most ``buckets`` rows, so broadcasting it is bounded; it prunes both scans to touched buckets.
@@ -67,7 +81,8 @@ def merge_user_batch(spark: SparkSession, path: str, batch: DataFrame, buckets:
     ).write.parquet(actions_path)
 
     kept = stored.join(touched, "bucket", "left_semi").join(latest.select("bucket", "user_id"), ["bucket", "user_id"], "left_anti")
-    _write_buckets(kept.select(*TABLE_COLUMNS).unionByName(latest.select(*TABLE_COLUMNS)), path, buckets, overwrite=True)
+    merged = kept.select(*TABLE_COLUMNS).unionByName(latest.select(*TABLE_COLUMNS))
+    _publish_buckets(merged, path, buckets, int(last[1:10]) + 1 if last else 1)
 
     actions = spark.read.parquet(actions_path)
     return read_user_table(spark, path).join(actions, "user_id", "left").select(
