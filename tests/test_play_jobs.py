@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from frames import lines_frame
 from widerow.operators.sequence import previous_row, running_totals, time_bucket
 from widerow.plans import play_jobs
 
@@ -126,3 +127,13 @@ def test_sample_rate(spark, data_root):
     for d, n in totals.items():
         assert abs(sizes.get(d, 0) - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
     assert sample.select("play_line_id").distinct().count() == sample.count()
+
+
+def test_a_play_of_impossible_length_never_ends(spark, tmp_path):
+    # Made-up plays: the second starts long after the first, whose length is beyond any date.
+    lines = [
+        '{"user_id":"u","media_id":"m","timestamp":"2020-10-05 10:00:00 UTC","length_min":1e15}',
+        '{"user_id":"u","media_id":"m","timestamp":"2020-10-25 10:00:00 UTC","length_min":"5"}',
+    ]
+    lines_frame(spark, lines).write.parquet(str(tmp_path / "stream_lines.parquet"))
+    assert [tuple(r) for r in play_jobs.concurrent_streams_per_user(spark, str(tmp_path)).collect()] == [("u", 2, 2)]

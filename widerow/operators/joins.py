@@ -80,11 +80,3 @@ def cogroup_by_key(left: DataFrame, right: DataFrame, key: str, left_value: str,
         F.coalesce("left_values", F.array().cast(lg.schema["left_values"].dataType)).alias("left_values"),
         F.coalesce("right_values", F.array().cast(rg.schema["right_values"].dataType)).alias("right_values"),
     )
-
-
-def expand_cogroup_pairs(groups: DataFrame, key: str, left_values: str, right_values: str) -> DataFrame:
-    """All left x right pairs of each co-group; none when either bag is empty."""
-    return (
-        groups.select(key, F.explode(left_values).alias("left_value"), right_values)
-        .select(key, "left_value", F.explode(right_values).alias("right_value"))
-    )

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widerow.functions.jsontext import has_member, is_object, member
 from widerow.plans import feeds
 from widerow.plans.play_jobs import utc_date
+from widerow.sources.scratch import stored
 from widerow.sources.tables import FEEDS, landing, media_lines, stream_lines, user_lines
 
 # Field names each feed is known to carry, kept or not; anything else is schema drift.
@@ -252,7 +253,8 @@ def field_presence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count(F.when(kind == "array", 1)).alias("arrays"),
             F.count(F.when(kind == "object", 1)).alias("objects_"),
         )
-        total = F.sum("line_starts").over(Window.partitionBy())
+        per_name = stored(per_name, "field-profile")
+        total = F.lit(per_name.agg(F.sum("line_starts")).first()[0] or 0)
         frames.append(
             per_name.withColumn("lines", total)
             .where(F.col("name").isNotNull())

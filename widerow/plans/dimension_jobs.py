@@ -81,20 +81,19 @@ def user_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def asof_user_profile_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each play with the profile version of its user that had been received when the play happened.
 
-    Plays are joined to their user's versions received no later than the play (an equi-join on
-    user_id with a time condition, so a hot account is split by adaptive skew handling), then the
-    latest candidate per play is kept. Plays without a time or a version keep NULL profile columns.
+    Each version holds until its user's next one is received, so a play matches one version at most (an
+    equi-join on user_id with a time condition, so a hot account is split by adaptive skew handling).
+    Plays without a time or a version keep NULL profile columns.
     """
     plays = typed_facts(feeds.prepare_plays(stream_lines(spark, tables_dir))).select("play_line_id", "user_id", "played_at")
     users = feeds.prepare_users(user_lines(spark, tables_dir), keep=RECEIVED).select(
         F.col("line_id").alias("user_line_id"), F.col("user_id").alias("v_user_id"), "received_at", *feeds.USER_FIELDS[1:]
     )
-    cond = (plays["user_id"] == users["v_user_id"]) & (users["received_at"] <= plays["played_at"])
-    cands = plays.join(users, cond, "left")
-    pick = F.max(F.struct("received_at", "user_line_id", *feeds.USER_FIELDS[1:])).alias("pick")
-    return cands.groupBy("play_line_id").agg(pick).select(
-        "play_line_id", F.col("pick.user_line_id").alias("user_line_id"), *[F.col(f"pick.{f}").alias(f) for f in feeds.USER_FIELDS[1:]]
-    )
+    next_version = F.lead("received_at").over(Window.partitionBy("v_user_id").orderBy("received_at", "user_line_id"))
+    versions = users.withColumn("replaced_at", next_version)
+    holds = (F.col("received_at") <= F.col("played_at")) & (F.col("replaced_at").isNull() | (F.col("played_at") < F.col("replaced_at")))
+    matched = plays.join(versions, (F.col("user_id") == F.col("v_user_id")) & holds, "left")
+    return matched.select("play_line_id", "user_line_id", *feeds.USER_FIELDS[1:])
 
 
 def denormalize_current_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:

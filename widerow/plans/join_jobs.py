@@ -56,8 +56,11 @@ def cogroup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expand_cogroup_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (media line, play line) pair of each co-group; the same pairs as :func:`join_media_plays`."""
-    pairs = joins.expand_cogroup_pairs(cogroup_by_key(spark, tables_dir), "key", "media_line_ids", "play_line_ids")
-    return pairs.select("key", F.col("left_value").alias("media_line_id"), F.col("right_value").alias("play_line_id"))
+    plays, media, _ = prepared(spark, tables_dir)
+    titles = media.select(F.col("media_id").alias("key"), F.col("line_id").alias("media_line_id"))
+    # A join gives the same pairs as unfolding both bags, without holding a title's plays in one row.
+    pairs = plays.select(F.col("media_id").alias("key"), F.col("line_id").alias("play_line_id")).join(titles, "key")
+    return pairs.select("key", "media_line_id", "play_line_id")
 
 
 def plays_left_join_media(spark: SparkSession, tables_dir: str) -> DataFrame:
