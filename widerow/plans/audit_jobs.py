@@ -279,3 +279,32 @@ def unknown_fields_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(F.lit(table).alias("table"), "name", "lines", "first_received_at", "last_received_at")
         )
     return _union(frames)
+
+
+#: Play files by name: the UTC day, given twice, the hour their six-hour window starts, and the producer.
+PLAY_FILE = r"^streams/([0-9]{4}-[0-9]{2}-[0-9]{2})/streams-\1T(00|06|12|18)-(p[0-9]{3})\.json\.gz\z"
+WINDOW_SECONDS = 6 * 3600
+
+
+def delivery_lag_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many minutes after its six-hour window closed each producer's play file first landed.
+
+    Every producer has a row for every window from the earliest to the latest that any file names; files that
+    never landed have no lag. A second delivery of a file changes nothing.
+    """
+    files = stream_lines(spark, tables_dir).groupBy("source_file").agg(F.min("received_at").alias("first_received_at"))
+    day, hour, producer = (F.regexp_extract("source_file", PLAY_FILE, k) for k in (1, 2, 3))
+    starts = (F.unix_date(day.try_cast("date")) * 24 + hour.try_cast("int")).cast("long") * 3600
+    named = stored(
+        files.where(F.col("source_file").rlike(PLAY_FILE))
+        .select(producer.alias("producer"), starts.alias("start"), "first_received_at")
+        .where("start IS NOT NULL"),
+        "play-files",
+    )
+    first, last = named.agg(F.min("start"), F.max("start")).first()
+    windows = F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"), F.lit(WINDOW_SECONDS).cast("long"))
+    grid = named.select("producer").distinct().select("producer", F.explode(windows).alias("start"))
+    late = F.unix_micros("first_received_at") - (F.col("start") + WINDOW_SECONDS) * 1_000_000
+    return grid.join(named, ["producer", "start"], "left").select(
+        "producer", F.timestamp_seconds("start").alias("window_start"), "first_received_at", (late / 60_000_000).alias("lag_minutes")
+    )
