@@ -17,7 +17,6 @@ is cut short or damaged fails the job.
 from __future__ import annotations
 
 import gzip
-import io
 import math
 import zlib
 from collections.abc import Iterator
