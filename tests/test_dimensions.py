@@ -1,5 +1,4 @@
 import collections
-import datetime
 import os
 
 import pytest

@@ -5,7 +5,6 @@ import pytest
 from frames import lines_frame
 from test_joins import brute_denormalized, prepared_rows
 
-import brute
 from widerow.plans import denormalize as denorm
 from widerow.plans import feeds
 from widerow.sources.tables import landing

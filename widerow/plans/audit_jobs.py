@@ -15,7 +15,7 @@ from widerow.functions.jsontext import has_member, is_object, member
 from widerow.plans import feeds
 from widerow.plans.play_jobs import utc_date
 from widerow.sources.scratch import stored
-from widerow.sources.tables import FEEDS, landing, media_lines, stream_lines, user_lines
+from widerow.sources.tables import FEEDS, landing, stream_lines
 
 # Field names each feed is known to carry, kept or not; anything else is schema drift.
 KNOWN_FIELDS = {

@@ -10,7 +10,7 @@ Plan; each feed's checked fields are stored once, then joined in one write::
 Plays are shuffled once, on ``user_id``; adaptive skew handling splits a hot account's partition.
 
 Keys compare as exact text and an absent key is ''. Keyless plays therefore join every keyless
-title or user row: this mirrors the feeds' contract that '' is an ordinary key value. Repeated
+title or user row: this mirrors the feeds' rule that '' is an ordinary key value. Repeated
 lines and repeated keys multiply rows; nothing is deduplicated.
 """
 
