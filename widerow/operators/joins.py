@@ -3,9 +3,10 @@
 Keys compare as exact text (binary string equality): no trimming or case folding, and '' matches
 ''. Both sides are bags, so repeated keys multiply rows.
 
-Join strategy: a dimension is broadcast only after counting it against ``max_broadcast_rows``;
-a larger dimension falls back to a shuffled sort-merge join, where adaptive query execution
-splits skewed keys (for example one shared account holding a large share of all plays).
+No join carries a broadcast hint. Spark broadcasts a side while its size in bytes stays under
+``spark.sql.autoBroadcastJoinThreshold``, estimated when planning and measured again after each shuffle. Otherwise
+both sides are shuffled, and adaptive query execution splits skewed keys (for example one shared account holding
+a large share of all plays).
 """
 
 from __future__ import annotations
@@ -13,57 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task (titles are ~300 bytes each).
-DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows; ``None`` disables broadcast."""
-    if max_rows is None:
-        return df
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def join_on_text(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str = "inner",
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``left`` to ``right`` on the same-named string column ``key``.
-
-    ``right`` is the dimension side: broadcast when its counted size allows, otherwise shuffled.
-    The result has one ``key`` column (the left's for outer joins).
-    """
-    right = bounded_broadcast(right, max_broadcast_rows)
-    return left.join(right, on=key, how=how)
-
-
-def join_media_plays(plays: DataFrame, media: DataFrame, max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def join_media_plays(plays: DataFrame, media: DataFrame) -> DataFrame:
     """Prepared plays joined to prepared titles on ``media_id`` (inner, exact text).
 
     Columns: play_line_id, media_line_id, the eight play fields and the five title fields.
     """
     p = plays.withColumnRenamed("line_id", "play_line_id")
     m = media.withColumnRenamed("line_id", "media_line_id")
-    joined = join_on_text(p, m, "media_id", max_broadcast_rows=max_broadcast_rows)
     from widerow.plans.feeds import MEDIA_FIELDS, PLAY_FIELDS
 
-    return joined.select("play_line_id", "media_line_id", *PLAY_FIELDS, *MEDIA_FIELDS[1:])
+    return p.join(m, "media_id").select("play_line_id", "media_line_id", *PLAY_FIELDS, *MEDIA_FIELDS[1:])
 
 
-def join_users_plays(enriched: DataFrame, users: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
-    """Rows of :func:`join_media_plays` joined to prepared users on ``user_id`` (inner, exact text).
-
-    Users are a large dimension, so by default this is a shuffled join; pass
-    ``max_broadcast_rows`` to allow a counted broadcast of a small user table.
-    """
+def join_users_plays(enriched: DataFrame, users: DataFrame) -> DataFrame:
+    """Rows of :func:`join_media_plays` joined to prepared users on ``user_id`` (inner, exact text)."""
     from widerow.plans.feeds import DENORM_FIELDS
 
     u = users.withColumnRenamed("line_id", "user_line_id")
-    joined = join_on_text(enriched, u, "user_id", max_broadcast_rows=max_broadcast_rows)
-    return joined.select("play_line_id", "media_line_id", "user_line_id", *DENORM_FIELDS)
+    return enriched.join(u, "user_id").select("play_line_id", "media_line_id", "user_line_id", *DENORM_FIELDS)
 
 
 def cogroup_by_key(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str) -> DataFrame:

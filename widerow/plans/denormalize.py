@@ -3,11 +3,11 @@
 Plan; each feed's checked fields are stored once, then joined in one write::
 
     plays  text -> parse -> check -> 8 fields --+
-                                                 +-- broadcast hash join on media_id --+
-    media  text -> parse -> check -> 6 fields --+  (titles counted first)              +-- sort-merge join on user_id -> gzip JSON
-    users  text -> parse -> check -> 5 fields -----------------------------------------+
+                                                 +-- join on media_id (titles are ---+
+    media  text -> parse -> check -> 6 fields --+   broadcast while small)            +-- join on user_id -> gzip JSON
+    users  text -> parse -> check -> 5 fields ----------------------------------------+
 
-Plays are shuffled once, on ``user_id``; adaptive skew handling splits a hot account's partition.
+Spark chooses each join by the stored sizes; adaptive skew handling splits the partition of a hot account or title.
 
 Keys compare as exact text and an absent key is ''. Keyless plays therefore join every keyless
 title or user row: this mirrors the feeds' rule that '' is an ordinary key value. Repeated
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from widerow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_media_plays, join_users_plays
+from widerow.operators.joins import join_media_plays, join_users_plays
 from widerow.plans.feeds import (
     DENORM_FIELDS,
     MEDIA_FIELDS,
@@ -51,17 +51,12 @@ def _checked_records(spark: SparkSession, path: str, fields: list[str], label: s
     return stored(checked.select(F.monotonically_increasing_id().alias("line_id"), *picked_columns(fields)), f"checked-{label}")
 
 
-def denormalized_rows(
-    plays: DataFrame,
-    media: DataFrame,
-    users: DataFrame,
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def denormalized_rows(plays: DataFrame, media: DataFrame, users: DataFrame) -> DataFrame:
     """The flagship's joins over prepared plays, titles and users (each with ``line_id``).
 
     Returns ``play_line_id, media_line_id, user_line_id`` and the 17 output fields.
     """
-    return join_users_plays(join_media_plays(plays, media, max_broadcast_rows), users)
+    return join_users_plays(join_media_plays(plays, media), users)
 
 
 def denormalize(
@@ -71,7 +66,6 @@ def denormalize(
     users_path: str,
     output_path: str,
     overwrite: bool = False,
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> None:
     """Read three gzip JSON-lines inputs (paths or globs) and write the wide result to ``output_path``.
 
@@ -82,7 +76,7 @@ def denormalize(
     plays = _checked_records(spark, plays_path, PLAY_FIELDS, "plays")
     media = _checked_records(spark, media_path, MEDIA_FIELDS, "media")
     users = _checked_records(spark, users_path, USER_FIELDS, "users")
-    rows = denormalized_rows(plays, media, users, max_broadcast_rows).select(*DENORM_FIELDS)
+    rows = denormalized_rows(plays, media, users).select(*DENORM_FIELDS)
     write_json_lines(rows, output_path, overwrite=overwrite)
 
 
@@ -123,7 +117,6 @@ def denormalize_landing_with_quarantine(
     users_lines: DataFrame,
     output_path: str,
     quarantine_path: str,
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> dict[str, dict[str, int]]:
     """Denormalize three landing tables in one run, setting rejected lines aside instead of failing.
 
@@ -150,7 +143,7 @@ def denormalize_landing_with_quarantine(
         return parsed[table].where(F.col("reason").isNull()).select("line_id", *FEED_FIELDS[table])
 
     rows = denormalized_rows(
-        accepted_rows("stream_lines"), accepted_rows("media_lines"), accepted_rows("user_lines"), max_broadcast_rows
+        accepted_rows("stream_lines"), accepted_rows("media_lines"), accepted_rows("user_lines")
     ).select(*DENORM_FIELDS)
     write_json_lines(rows, output_path)
 

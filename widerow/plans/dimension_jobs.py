@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widerow.functions import typed
-from widerow.operators import joins
 from widerow.plans import feeds
 from widerow.plans.play_jobs import typed_facts
 from widerow.sources.tables import media_lines, stream_lines, user_lines
@@ -101,9 +100,7 @@ def denormalize_current_dimensions(spark: SparkSession, tables_dir: str) -> Data
     plays = feeds.prepare_plays(stream_lines(spark, tables_dir)).withColumnRenamed("line_id", "play_line_id")
     media = latest_media(feeds.prepare_media(media_lines(spark, tables_dir), keep=RECEIVED)).drop("line_id", "received_at")
     users = latest_users(feeds.prepare_users(user_lines(spark, tables_dir), keep=RECEIVED)).drop("line_id", "received_at")
-    rows = joins.join_on_text(plays, media, "media_id")
-    rows = joins.join_on_text(rows, users, "user_id", max_broadcast_rows=None)
-    return rows.select("play_line_id", *feeds.DENORM_FIELDS)
+    return plays.join(media, "media_id").join(users, "user_id").select("play_line_id", *feeds.DENORM_FIELDS)
 
 
 def plays_before_dimension_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +114,7 @@ def plays_before_dimension_arrival(spark: SparkSession, tables_dir: str) -> Data
     user_first = feeds.prepare_users(user_lines(spark, tables_dir), keep=RECEIVED).groupBy("user_id").agg(
         F.min("received_at").alias("user_first")
     )
-    rows = joins.join_on_text(plays, media_first, "media_id", how="left")
+    rows = plays.join(media_first, "media_id", "left")
     rows = rows.join(user_first, "user_id", "left")
     late = (F.col("media_first") > F.col("received_at")) | (F.col("user_first") > F.col("received_at"))
     return rows.where(late).select("play_line_id", "received_at", "media_id", "media_first", "user_id", "user_first")

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from widerow.operators.joins import join_on_text
 from widerow.plans.denormalize import DENORM_FIELDS
 from widerow.plans.feeds import MEDIA_FIELDS, PLAY_FIELDS, USER_FIELDS, prepare
 from widerow.plans.play_jobs import utc_date
@@ -82,8 +81,8 @@ def denormalize_new_files(
     lines = play_lines.join(files, ["source_file", "received_at"], "left_semi")
     plays = prepare(lines, PLAY_FIELDS, keep=["line_id", "source_file", "received_at"]).drop("line_id")
     # The flagship's two joins, carrying each play's file and delivery day through them.
-    enriched = join_on_text(plays, media.drop("line_id"), "media_id")
-    wide = join_on_text(enriched, users.drop("line_id"), "user_id", max_broadcast_rows=None)
+    enriched = plays.join(media.drop("line_id"), "media_id")
+    wide = enriched.join(users.drop("line_id"), "user_id")
     new_rows = wide.select(*DENORM_FIELDS, "source_file", utc_date("received_at").alias("delivery_date"))
 
     # No repartition by day: a day holds a large share of the plays, so every task writes its own

@@ -68,7 +68,7 @@ def plays_left_join_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     plays, media, _ = prepared(spark, tables_dir)
     p = plays.select(F.col("line_id").alias("play_line_id"), "media_id")
     m = media.withColumnRenamed("line_id", "media_line_id")
-    joined = joins.join_on_text(p, m, "media_id", how="left")
+    joined = p.join(m, "media_id", "left")
     return joined.select(
         "play_line_id",
         "media_line_id",
@@ -97,7 +97,7 @@ def users_without_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared plays that the flagship drops, flagged by the side that failed to match."""
     plays, media, users = prepared(spark, tables_dir)
-    media_keys = joins.bounded_broadcast(media.select("media_id").distinct().withColumn("has_media", F.lit(True)))
+    media_keys = media.select("media_id").distinct().withColumn("has_media", F.lit(True))
     user_keys = users.select("user_id").distinct().withColumn("has_user", F.lit(True))
     flagged = (
         plays.select(F.col("line_id").alias("play_line_id"), "media_id", "user_id")
@@ -117,8 +117,7 @@ def orphan_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each (title line, play line) pair of :func:`join_media_plays` merged whole, one row per merged name.
 
-    The play is the right side and wins clashes. Titles are few, so the title side is broadcast
-    (after a size check) and plays are never shuffled.
+    The play is the right side and wins clashes.
     """
     doc = F.col("doc")
     plays = feeds.accepted(stream_lines(spark, tables_dir), feeds.PLAY_FIELDS).select(
@@ -127,7 +126,7 @@ def merge_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     media = feeds.accepted(media_lines(spark, tables_dir), feeds.MEDIA_FIELDS).select(
         F.col("line_id").alias("media_line_id"), text_or_empty(doc, "media_id").alias("media_id"), records.document(doc).alias("left_doc")
     )
-    pairs = joins.join_on_text(plays, media, "media_id")
+    pairs = plays.join(media, "media_id")
     return pairs.select(
         "media_line_id", "play_line_id", F.explode(records.merged("left_doc", "right_doc")).alias("m")
     ).select(

@@ -143,10 +143,8 @@ def join_fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_media_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Play media_id texts that no title row holds, with their plays and distinct viewers."""
-    from widerow.operators.joins import bounded_broadcast
-
     plays, media, _ = join_jobs.prepared(spark, tables_dir)
-    known = bounded_broadcast(media.select("media_id").distinct())
+    known = media.select("media_id").distinct()
     return (
         plays.join(known, "media_id", "left_anti")
         .groupBy("media_id")
