@@ -210,30 +210,24 @@ def pick_fields(line: Column | str, fields: list[str], extra: list[str] | None =
     @pandas_udf(schema)
     def pick(lines: pd.Series) -> pd.DataFrame:
         decoder = make_decoder()
-        status, bad = [], []
-        cols = [[] for _ in names]
+        rows = []
         for line in lines:
-            st, rec = decode_object(line, decoder)
-            first_bad = None
-            if rec is not None:
-                for i, name in enumerate(names):
-                    if name in rec:
-                        text = field_text(rec[name])
-                        if text is None:
-                            if i < n_checked and first_bad is None:
-                                first_bad = name
-                            text = ""
-                    else:
-                        text = ""
-                    cols[i].append(text)
-            else:
-                for col in cols:
-                    col.append(None)
-            status.append(st)
-            bad.append(first_bad)
-        data = {"status": status, "bad_field": bad}
-        data.update({f"f{i}": col for i, col in enumerate(cols)})
-        return pd.DataFrame(data)
+            status, record = decode_object(line, decoder)
+            if record is None:
+                rows.append((status, None, *[None] * len(names)))
+                continue
+            bad_field = None
+            texts = [record.get(name, "") for name in names]
+            # Most values are plain strings, already their own field text; only an escape can hold a lone surrogate.
+            escaped = "\\u" in line
+            for i, value in enumerate(texts):
+                if escaped or type(value) is not str:
+                    text = field_text(value)
+                    if text is None and i < n_checked and bad_field is None:
+                        bad_field = names[i]
+                    texts[i] = text or ""
+            rows.append((status, bad_field, *texts))
+        return pd.DataFrame(rows, columns=schema.fieldNames())
 
     # Marked nondeterministic so the optimizer evaluates the parse once, where it is written (after
     # any spreading repartition), instead of copying it into filters pushed below the repartition.
