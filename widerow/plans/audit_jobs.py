@@ -15,7 +15,7 @@ from widerow.functions.jsontext import has_member, is_object, member
 from widerow.plans import feeds
 from widerow.plans.play_jobs import utc_date
 from widerow.sources.scratch import stored
-from widerow.sources.tables import FEEDS, landing, stream_lines
+from widerow.sources.tables import FEEDS, feed_lines, landing, stream_lines
 
 # Field names each feed is known to carry, kept or not; anything else is schema drift.
 KNOWN_FIELDS = {
@@ -44,7 +44,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def _members(spark: SparkSession, tables_dir: str, table: str, carry: list[str]) -> DataFrame:
     """One row per distinct top-level member of each object line of ``table``."""
-    lines = feeds.with_doc(landing(spark, tables_dir, table).select(*carry, "line"))
+    lines = feeds.with_doc(feed_lines(spark, tables_dir, table).select(*carry, "line"))
     return lines.where(is_object(F.col("doc"))).select(*carry, F.explode("doc.members").alias("m"))
 
 
@@ -53,7 +53,7 @@ def keyless_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = []
     for table in FEEDS:
         keys = [f for t, f in JOIN_KEYS if t == table]
-        acc = feeds.accepted(landing(spark, tables_dir, table), feeds.FEED_FIELDS[table])
+        acc = feeds.accepted(feed_lines(spark, tables_dir, table), feeds.FEED_FIELDS[table])
         doc = F.col("doc")
         aggs = []
         for f in keys:
@@ -75,7 +75,7 @@ def value_domain_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct text of the feeds' categorical kept fields, with its row count."""
     frames = []
     for table, fields in CATEGORICAL_FIELDS.items():
-        rows = feeds.prepare(landing(spark, tables_dir, table), feeds.FEED_FIELDS[table])
+        rows = feeds.prepare(feed_lines(spark, tables_dir, table), feeds.FEED_FIELDS[table])
         pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])).alias("p")
         frames.append(
             rows.select(pairs)
@@ -174,7 +174,7 @@ def rejects_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery (table, source_file, received_at): its lines and its rejected lines by reason."""
     frames = []
     for table in FEEDS:
-        lines = feeds.with_doc(landing(spark, tables_dir, table).select("source_file", "received_at", "line"))
+        lines = feeds.with_doc(feed_lines(spark, tables_dir, table).select("source_file", "received_at", "line"))
         reason = feeds.reject_reason(F.col("doc"), feeds.FEED_FIELDS[table])
         frames.append(
             lines.select("source_file", "received_at", reason.alias("reason"))
@@ -200,7 +200,7 @@ def quarantine_reason_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     frames = []
     for table in FEEDS:
-        lines = feeds.with_doc(landing(spark, tables_dir, table).select("received_at", "line"))
+        lines = feeds.with_doc(feed_lines(spark, tables_dir, table).select("received_at", "line"))
         reason = feeds.reject_reason(F.col("doc"), feeds.FEED_FIELDS[table])
         per_day = (
             lines.select(utc_date("received_at").alias("delivery_date"), reason.alias("reason"))
@@ -239,7 +239,7 @@ def field_presence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     frames = []
     for table in FEEDS:
-        objects = feeds.with_doc(landing(spark, tables_dir, table).select("line")).where(is_object(F.col("doc")))
+        objects = feeds.with_doc(feed_lines(spark, tables_dir, table).select("line")).where(is_object(F.col("doc")))
         rows = objects.select(F.posexplode_outer("doc.members").alias("pos", "m"))
         kind = F.col("m.kind")
         per_name = rows.groupBy(F.col("m.name").alias("name")).agg(

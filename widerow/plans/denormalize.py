@@ -34,6 +34,7 @@ from widerow.plans.feeds import (
 )
 from widerow.sources.jsonl import read_lines, write_json_lines
 from widerow.sources.scratch import new_folder, stored
+from widerow.sources.tables import spread
 
 DENORM_SCHEMA = StructType([StructField(name, StringType()) for name in DENORM_FIELDS])
 
@@ -45,7 +46,7 @@ def _checked_records(spark: SparkSession, path: str, fields: list[str], label: s
     Spark knows the sizes it plans the joins with.
     """
     pk = F.col("pk")
-    lines = picked(read_lines(spark, path), fields, [])
+    lines = picked(spread(read_lines(spark, path)), fields, [])
     message = F.concat(F.lit(f"rejected {label} line: "), F.coalesce(pick_reason(pk), F.lit("")), F.lit(" "), F.coalesce(pk["bad_field"], F.lit("")))
     checked = lines.where(F.assert_true(pick_accepted(pk), message).isNull())
     return stored(checked.select(F.monotonically_increasing_id().alias("line_id"), *picked_columns(fields)), f"checked-{label}")

@@ -27,30 +27,14 @@ FEED_FIELDS = {
 DENORM_FIELDS = PLAY_FIELDS + MEDIA_FIELDS[1:] + USER_FIELDS[1:]
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before the per-line parse when the input has fewer splits.
-
-    One unsplittable gzip file or one Parquet row group is read by a single task; parsing is the
-    costly step, so such an input is repartitioned first. Inputs already split into at least as
-    many partitions as there are cores, the normal case for large data, and streams are left alone.
-    """
-    if lines.isStreaming:
-        return lines
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < target:
-        return lines.repartition(target)
-    return lines
-
-
 def with_doc(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parsed struct ``doc`` of the text column ``line_col``."""
-    return spread(lines).withColumn("doc", parsed(line_col))
+    return lines.withColumn("doc", parsed(line_col))
 
 
 def picked(lines: DataFrame, fields: list[str], keep: list[str], extra: list[str] | None = None) -> DataFrame:
     """``keep`` columns and ``pk``, the flat field pick of ``fields`` (and ``extra``) from ``line``."""
-    base = [c for c in keep if c != "line"]
-    return spread(lines.select(*base, "line")).select(*keep, pick_fields("line", fields, extra).alias("pk"))
+    return lines.select(*keep, pick_fields("line", fields, extra).alias("pk"))
 
 
 def pick_accepted(pk: Column | None = None) -> Column:

@@ -30,6 +30,7 @@ from widerow.plans import feeds
 from widerow.plans.denormalize import DENORM_FIELDS, QUARANTINE_COLUMNS, denormalized_rows
 from widerow.plans.play_jobs import typed_facts
 from widerow.sources.jsonl import write_json_lines
+from widerow.sources.tables import spread
 
 # The task-side helpers travel with the functions, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -211,7 +212,7 @@ def denormalize_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         pk = F.col("pk")
-        parsed = feeds.picked(batch, fields, ["line_id", "source_file", "line_no", "line"]).persist()
+        parsed = feeds.picked(spread(batch), fields, ["line_id", "source_file", "line_no", "line"]).persist()
         try:
             parsed.where(~feeds.pick_accepted(pk)).select(
                 F.lit("stream_lines").alias("table"),

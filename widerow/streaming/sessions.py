@@ -32,6 +32,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from widerow.operators.sequence import gap_openings, running_totals, time_bucket
 from widerow.plans import feeds
 from widerow.plans.play_jobs import SESSION_GAP_SECONDS, typed_facts
+from widerow.sources.tables import spread
 from widerow.streaming.plays import _start
 
 # Accounts are hashed into this many buckets; a micro-batch rewrites the buckets it touches.
@@ -88,7 +89,7 @@ def _fold(batch: DataFrame, batch_id: int, state_path: str, gap_seconds: int, bu
     gap = gap_seconds * 1_000_000
     current = _manifest(spark, state_path, batch_id - 1)
     plays = (
-        typed_facts(feeds.prepare(batch, feeds.PLAY_FIELDS, keep=["line_id"]))
+        typed_facts(feeds.prepare(spread(batch), feeds.PLAY_FIELDS, keep=["line_id"]))
         .where(F.col("played_at").isNotNull() & (F.col("user_id") != ""))
         .select("user_id", "play_line_id", "played_at", "media_id", "minutes", _bucket_of(F.col("user_id"), buckets).alias("bucket"))
         .persist()
