@@ -1,6 +1,7 @@
 """Record, play and dimension jobs, each against a plain Python reading of the same lines."""
 
 import collections
+import datetime
 import json
 import math
 import os
@@ -29,6 +30,11 @@ def kind_and_text(value):
     return ("object" if isinstance(value, tuple) else "array"), None
 
 
+def seconds(utc):
+    """Seconds since 1970 of a time in UTC that carries no zone."""
+    return utc.replace(tzinfo=datetime.timezone.utc).timestamp()
+
+
 def text_of(record, name):
     return (brute.field_text(record[name]) or "") if name in record else ""
 
@@ -103,14 +109,21 @@ def test_play_reports(spark, case):
     got = play_jobs.user_watch_summary(spark, tables).collect()
     assert_same({r["user_id"]: (r["plays"], r["minutes"], r["titles"]) for r in got}, summary)
     for r in got:
-        assert (r["first_played_at"] is None) == (not any(times[k] for k in by_user[r["user_id"]]))
+        played = [seconds(times[k]) for k in by_user[r["user_id"]] if times[k]]
+        ends = r["first_played_at"], r["last_played_at"]
+        assert [t and t.timestamp() for t in ends] == ([min(played), max(played)] if played else [None, None])
 
     hours = {(weekday, hour, len(users), len(set(users))) for (weekday, hour), users in by_hour.items()}
     assert {tuple(r) for r in play_jobs.hourly_play_histogram(spark, tables).collect()} == hours
 
-    late = play_jobs.late_plays_report(spark, tables).collect()
-    assert sum(r["plays"] for r in late) == sum(t is not None for t in times.values())
-    assert all(0 <= r["late_plays"] <= r["plays"] for r in late)
+    delays = collections.defaultdict(list)
+    for k, played in times.items():
+        if played:
+            landed = rows["stream_lines"][k]["received_at"].timestamp()
+            day = datetime.datetime.fromtimestamp(landed, datetime.timezone.utc).date()
+            delays[day].append((landed - seconds(played)) / 3600)
+    late = {day: (len(d), sum(h > play_jobs.LATE_AFTER_HOURS for h in d), max(d)) for day, d in delays.items()}
+    assert_same({r["delivery_date"]: tuple(r)[1:] for r in play_jobs.late_plays_report(spark, tables).collect()}, late)
 
 
 def test_dimension_reports(spark, case):
