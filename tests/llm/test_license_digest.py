@@ -1,5 +1,35 @@
+import re
+import textwrap
+from pathlib import Path
+
 from corpus import documents
-from widerow.llm.license_digest import KNOWN_TEXTS, known_licenses, licenses
+from widerow.llm.license_digest import KNOWN_DIGESTS, KNOWN_TEXTS, known_licenses, licenses
+
+PUBLISHED = {path.stem: path.read_text() for path in (Path(__file__).parent / "licenses").glob("*.txt")}
+
+
+def rewrapped(text, width):
+    return "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in re.split(r"\n\s*\n", text))
+
+
+def found(spark, texts):
+    rows = licenses(documents(spark, texts), known_licenses(spark)).collect()
+    return [r.license for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_long_licenses_match_however_they_are_wrapped(spark):
+    assert set(PUBLISHED) == set(KNOWN_DIGESTS)
+    for width in (50, 61, 100, 100_000):
+        assert found(spark, [rewrapped(text, width) for text in PUBLISHED.values()]) == list(PUBLISHED)
+    assert found(spark, list(PUBLISHED.values())) == list(PUBLISHED)
+
+
+def test_only_copyright_statements_are_left_out(spark):
+    apache = PUBLISHED["Apache-2.0"]
+    filled = apache.replace("[yyyy] [name of copyright owner]", "2020 Somebody")
+    without_clause = re.sub(r"\(c\) You must retain.*?\n\n", "", apache, flags=re.S)
+    assert filled != apache != without_clause
+    assert found(spark, [filled, without_clause]) == ["Apache-2.0", None]
 
 
 def test_texts_match_in_any_spelling(spark):

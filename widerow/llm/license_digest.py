@@ -1,8 +1,7 @@
 """Licence texts found by the digest of their canonical form.
 
-Texts are brought to one form: lower case, without copyright lines, with one spelling of words that
-licences spell differently, and with single spaces for everything that is not a letter or digit. The
-SHA-256 of that form is joined to the digests of known licences. Whole documents are looked up, and so is each line
+Texts are brought to one form: lower case, without copyright statements, with single spaces for everything that is not a
+letter or digit, and with one spelling of words that licences spell differently. The SHA-256 of that form is joined to the digests of known licences. Whole documents are looked up, and so is each line
 of a document that mentions a licence, since short notices are complete texts of one line.
 
 Defined results: a null text is an empty one and matches nothing. Every document gives one row, repeated rows too. An
@@ -49,36 +48,52 @@ THIS SOFTWARE."""),
 ]
 #: Canonical digests of long licences, from the texts that their authors publish.
 KNOWN_DIGESTS = {
-    "Apache-2.0": "adf220ee02537f83220e088f4488ca0e7557d614fac1cc48967b41d13911d6e0",
-    "CC0-1.0": "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f",
-    "GPL-2.0": "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821",
-    "GPL-3.0": "093bb37bff6533bc1f91f57d671e3e2cc9e4e27afc1293808fddc861a6d15329",
-    "LGPL-2.1": "6ce9e9dc5005db9536b303ace5104e7d79eb77fa76f5ca2e335ea6401497ea1e",
+    "Apache-2.0": "04e64e0427d80fdde16fa8415931bf2c09bc943f13ec322a09df188bf23a3543",
+    "CC0-1.0": "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e",
+    "GPL-2.0": "0c0df65a88a31c1289c333fe88eaa5a1208319c8056ca7695fe7415c79255a0b",
+    "GPL-3.0": "1c5db3a9706da330620b6cba254c3d98d654fc625c04908e63e64d0ade6861e3",
+    "LGPL-2.1": "599d9303049b507aa89582ee08dd4ddaba298764648558e7bf8e78309807bfaa",
     "LGPL-3.0": "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
-    "MPL-2.0": "9e79a7d513376f6fa1500e4df4f6276c6e7e61c5c3e28dcdb1acee24033acc56",
+    "MPL-2.0": "6fedd8db6adb0e102fc0f69b9e1501d2edaf25940e34910831cab46f9f5d4e4d",
 }
-#: A line that only states a copyright; comment marks may precede it.
-COPYRIGHT_LINES = r"(?m)^[^\p{L}\p{N}(\n]*(copyright|\(c\)|©|all rights reserved)(?! (notice|holder|owner|law|license)).*$"
-#: Words with several accepted spellings, and the one that is kept.
+#: What the text after a copyright statement begins with, where no line break parts the two.
+OPENINGS = r"(?=\b(?:everyone is permitted|permission is hereby|permission to use|redistribution and use|licensed under|this program)\b|$)"
+MARKED = r"(?:copyright|\(c\)|©)(?:\s|\(c\)|©|[:,])*"
+#: Copyright statements: they have a placeholder, a year or a name. Comment marks may precede those that take a line.
+STATEMENTS = [
+    MARKED + r"\d{4}[\d,\s-]*free\s+software\s+foundation,\s+inc(?s:.{0,200}?)(?=everyone\s+is\s+permitted)",
+    MARKED + r"(?:[<\[{]\s*(?:year|yyyy)[^>\]}]*[>\]}],?\s*[<\[{][^>\]}]*[>\]}]|year\s+name\s+of\s+author)",
+    r"(?m)^[^\p{L}\p{N}(©\n]*(?:portions )?" + MARKED + r"\d{4}.*?" + OPENINGS,
+    r"(?m)^[^\p{L}\p{N}(©\n]*copyright[ :]*(?:\(c\)|©)[ :]*\p{L}.*?" + OPENINGS,
+    r"(?m)(?:\A|\n[^\p{L}\p{N}\n]*\n)[^\p{L}\p{N}(\n]*copyright (?:by )?"
+    r"(?!(?:acts?|and|disclaimer|holders?|in|infringement|is|laws?|licen[cs]es?|notices?|of|office|or|owners?|statement|terms?|treaty)\b)\p{L}.*?" + OPENINGS,
+]
+#: Words with several accepted spellings, and the one that is kept. Only single spaces part the words here.
 SPELLINGS = [
+    (r"\ball rights reserved\b", ""),
     (r"\blicenc", "licens"),
-    (r"\bsub[ -]licens", "sublicens"),
-    (r"\bnon[ -]infringement", "noninfringement"),
-    (r"\bnon[ -]commercial", "noncommercial"),
+    (r"\bsub licens", "sublicens"),
+    (r"\bnon infringement", "noninfringement"),
+    (r"\bnon commercial", "noncommercial"),
     (r"\bcopyright owner", "copyright holder"),
     (r"\backnowledgement", "acknowledgment"),
     (r"\bper cent\b", "percent"),
-    (r"\bhttps:", "http:"),
-    ("&", " and "),
+    (r"\bhttps\b", "http"),
+    (r"\b\d (?=redistributions (?:of|in)\b|neither the name\b)", ""),
+    (r"\bneither the name of .{1,100}? nor the names of (?:its|any|the) contributors", "neither the name of the copyright holder nor the names of its contributors"),
 ]
+OTHER_CHARACTERS = r"[^\p{L}\p{N}]+"
 
 
 def canonical(text: Column) -> Column:
-    """The form of a text that its digest is taken of."""
-    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINES, "")
+    """The form of a text that its digest is taken of; it does not depend on how paragraphs are wrapped."""
+    text = F.lower(F.coalesce(text, F.lit("")))
+    for statement in STATEMENTS:
+        text = F.regexp_replace(text, statement, "\n")
+    text = F.regexp_replace(F.regexp_replace(text, "&", " and "), OTHER_CHARACTERS, " ")
     for spelling, kept in SPELLINGS:
         text = F.regexp_replace(text, spelling, kept)
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(text, " +", " "))
 
 
 def canonical_digest(text: Column) -> Column:
