@@ -32,6 +32,26 @@ def test_only_copyright_statements_are_left_out(spark):
     assert found(spark, [filled, without_clause]) == ["Apache-2.0", None]
 
 
+def test_complete_license_files(spark):
+    text = {}
+    for name, known in KNOWN_TEXTS:
+        text.setdefault(name, known)
+    bsd = text["BSD-3-Clause"].replace("the copyright holder nor", "Some Company, Inc. nor").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    files = {
+        "MIT License\n\nCopyright (c) 2020 Somebody\n\n" + text["MIT"]: "MIT",
+        "The MIT License (MIT)\nCopyright (c) Somebody and contributors\n\n" + text["MIT"]: "MIT",
+        "The ISC License\n\nCopyright (c) Somebody and Contributors\n\n" + text["ISC"]: "ISC",
+        "BSD 2-Clause License\n\nCopyright (c) 2020, Somebody\nAll rights reserved.\n\n" + text["BSD-2-Clause"]: "BSD-2-Clause",
+        "Copyright 2001-2020 Some Company, Inc. All\nrights reserved.\n\n" + bsd: "BSD-3-Clause",
+        text["Unlicense"] + "\n\nFor more information, please refer to <http://unlicense.org/>\n": "Unlicense",
+        "MIT License\n\nCopyright (c) 2020 Somebody\n\nNot on Sundays.\n\n" + text["MIT"]: None,
+    }
+    assert found(spark, list(files)) == list(files.values())
+    end = "END OF TERMS AND CONDITIONS"
+    terms = {name: whole.partition(end)[0] + end for name, whole in PUBLISHED.items() if end in whole}
+    assert len(terms) == 5 and found(spark, list(terms.values())) == list(terms)
+
+
 def test_texts_match_in_any_spelling(spark):
     mit = KNOWN_TEXTS[0][1]
     texts = [
