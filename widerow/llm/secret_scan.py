@@ -3,8 +3,8 @@
 Three patterns find secrets by their form. Beyond these, candidate strings are runs of the letters of a character class
 (hexadecimal, or base 64 with its URL form) that are at least one window long. A window slides over each run, keeping the
 count of every character and the Shannon entropy that follows from the counts, so each step costs the same.
-Windows above the class's entropy become spans, unless the run is on the allow-list of harmless strings, such as
-UUIDs and alphabets. The allow-list never removes a span that a pattern found.
+Windows above the class's entropy become spans. Parts of a run that are on the allow-list of harmless strings, such as
+UUIDs and alphabets, are left out, and the rest of the run is still read. The allow-list never removes a span that a pattern found.
 
 Defined results: a null or empty text has no secrets. Texts are read whole. Repeated rows are scanned alike, an empty
 table gives an empty result, and extra columns are ignored.
@@ -40,10 +40,49 @@ CLASSES = (
     (re.compile(r"(?=[0-9a-fA-F]*[a-fA-F])(?=[0-9a-fA-F]*[0-9])[0-9a-fA-F]{24,}"), 3.2),
     (re.compile(r"[A-Za-z0-9+/_=-]{24,}"), 4.0),
 )
-#: Harmless strings: UUIDs, anything that calls itself an example, alphabets and number lines, relative paths.
-ALLOWED = re.compile(
-    r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|.*(example|placeholder|xxxxxx).*|.*(abcdefgh|12345678).*|/?([a-z_-]+/){2,}[a-z_-]*"
-)
+#: Harmless parts of a run: UUIDs, and what calls itself an example or is an alphabet or number line, up to the next separators.
+UUID = re.compile(r"(?i)(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])")
+HARMLESS = re.compile(r"(?i)example|placeholder|xxxxxx|abcdefgh|12345678")
+PART = re.compile(r"[A-Za-z0-9+]+")
+#: A path of words is harmless, but for single parts of a window or more.
+WORD_PATH = re.compile(r"(?i)/?(?:[a-z_-]+/){2,}[a-z_-]*")
+
+
+def without(start: int, end: int, cuts: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of a range beside ``cuts``, where it is a window or longer."""
+    for cut, after in [*sorted(cuts), (end, end)]:
+        if cut - start >= WINDOW:
+            yield start, cut
+        start = max(start, after)
+
+
+def candidates(run: str) -> Iterator[tuple[int, int]]:
+    """The ranges of a run that are not on the allow-list."""
+    harmless = [m.span() for m in UUID.finditer(run)]
+    if HARMLESS.search(run):
+        harmless += [m.span() for m in PART.finditer(run) if HARMLESS.search(m.group())]
+    in_path = WORD_PATH.fullmatch(run)
+    for start, end in without(0, len(run), harmless):
+        if in_path or WORD_PATH.fullmatch(run, start, end):
+            yield from (m.span() for m in PART.finditer(run, start, end) if m.end() - m.start() >= WINDOW)
+        else:
+            yield start, end
+
+
+def random_spans(run: str) -> Iterator[tuple[int, int]]:
+    """Random-looking ranges of a run. Each class reads what the classes before it left."""
+    ranges = list(candidates(run))
+    for letters, least in CLASSES:
+        left = []
+        for start, end in ranges:
+            taken = []
+            for found in letters.finditer(run, start, end):
+                spans = [(found.start() + a, found.start() + b) for a, b in suspicious_windows(found.group(), least)]
+                if spans:
+                    yield from spans
+                    taken.append(found.span())
+            left += without(start, end, taken)
+        ranges = left
 
 
 def suspicious_windows(run: str, least: float) -> Iterator[tuple[int, int]]:
@@ -88,12 +127,8 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
         run, at = found.group(), found.start()
         known += [(at + m.start(), 1, at + m.end()) for m in ACCESS.finditer(run)]
         known += [(at + m.start(), 2, at + m.end()) for m in HEX.finditer(run)]
-        if len(run) >= WINDOW and not ALLOWED.fullmatch(run):
-            for letters, least in CLASSES:
-                spans = [(m.start() + a, m.start() + b) for m in letters.finditer(run) for a, b in suspicious_windows(m.group(), least)]
-                if spans:
-                    random += [(at + a, 3, at + b) for a, b in spans]
-                    break
+        if len(run) >= WINDOW:
+            random += [(at + a, 3, at + b) for a, b in random_spans(run)]
     added = [span for span in random if not any(start <= span[0] and span[2] <= end for start, _, end in known)]
     return sorted(known), sorted(added)
 
