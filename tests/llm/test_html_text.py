@@ -28,6 +28,15 @@ def test_repeated_texts_and_link_lists_are_template(spark):
     assert found == {str(k): f"Story {k} begins\nand ends {k}." for k in range(6)}
 
 
+def test_copies_of_a_page_keep_their_own_text(spark):
+    copied = "<h1>Title</h1><p>a</p><p>b</p>"
+    assert texts(spark, [(str(k), "http://h/", copied) for k in range(4)]) == {str(k): "Title\na\nb" for k in range(4)}
+    special = "<div><p>Read our daily letter</p></div><h2>Only here</h2><div class=text><p>Special</p><p>text</p></div>"
+    found = texts(spark, [(str(k), "http://h/", plain_page(k) if k < 5 else special) for k in range(10)])
+    assert {found[str(k)] for k in range(5, 10)} == {"Only here\nSpecial\ntext"}
+    assert found["0"] == "Story 0 begins\nand ends 0."
+
+
 def test_alignment_widens_the_wrapper():
     one, two = (page_wrapper(blocks(h)) for h in ("<h1>T</h1><p>a</p><p>b</p>", "<h1>T</h1><h2>s</h2><p>a</p><ul><li>x</ul><p>c</p>"))
     both = align(one, two)

@@ -9,7 +9,9 @@ The wrapper then tells which blocks hold the article. If a page has an ``article
 else they are all blocks but link lists and texts that the host repeats on its pages. Menus, footers, sidebars,
 adverts, notices, forms and comments, known by their tags and class names, never count.
 
-Every task aligns its own pages, and the resulting wrappers are aligned in two rounds, so a host may have any number of pages.
+Copies of a page would make its own text look like a template, so pages of a host that share all text which may be
+main text are aligned once. Every task aligns its own pages, and the resulting wrappers are aligned in two rounds, so a host may
+have any number of pages.
 
 Defined results: null or empty HTML gives an empty text. Pages without an address, or with an odd one, share one wrapper. Unclosed and
 misplaced tags are tolerated, and nesting may have any depth. Repeated rows give repeated results, an empty table gives an
@@ -33,11 +35,11 @@ from widerow.llm.rows import spare_name
 from widerow.sources.scratch import stored
 from widerow.sources.tables import landing
 
-#: Hosts whose wrappers a task holds before it passes them on.
-TASK_HOSTS = 2_000
+#: Page contents that a task remembers, to pass on each only once.
+TASK_CONTENTS = 1_000_000
 #: Tasks' wrappers of one host are first aligned in so many parts.
 PARTS = 64
-#: A text that at least so many pages of a host share, and at least half of them, belongs to its template.
+#: A text that at least so many different pages of a host share, and at least half of them, belongs to its template.
 TEMPLATE_PAGES = 3
 
 BREAKING = frozenset(
@@ -202,6 +204,15 @@ def page_wrapper(page: list[Block]) -> Wrapper:
     return wrapper
 
 
+def content_digest(page: list[Block]) -> int:
+    """A number for the texts of a page that may be main text, and where they stand."""
+    digest = xxhash.xxh64()
+    for block in page:
+        if block.kind:
+            digest.update(f"{block.path} {len(block.text)} {block.text}".encode("utf-8", "surrogatepass"))
+    return digest.intdigest() >> 1
+
+
 def align(left: Wrapper, right: Wrapper) -> Wrapper:
     """The wrapper that matches whatever either one does."""
     places = {path: k for k, path in enumerate(left.slots)}
@@ -261,14 +272,18 @@ def wrappers(pages: DataFrame) -> DataFrame:
     """``host, wrapper`` (as JSON) for every host of ``pages`` (``url, html``)."""
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[str, Wrapper] = {}
+        seen: set[tuple[str, int]] = set()
         for batch in batches:
+            rows = []
             for name, html in zip(batch["host"], batch["html"]):
-                held[name] = align(held.get(name, Wrapper()), page_wrapper(blocks(html)))
-            if len(held) >= TASK_HOSTS:
-                yield _rows(held)
-                held = {}
-        yield _rows(held)
+                page = blocks(html)
+                content = content_digest(page)
+                if (name, content) not in seen:
+                    seen.add((name, content))
+                    rows.append((name, content, page_wrapper(page).written()))
+            if len(seen) >= TASK_CONTENTS:
+                seen.clear()
+            yield pd.DataFrame(rows, columns=["host", "content", "wrapper"])
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, wrapper = None, Wrapper()
@@ -282,7 +297,9 @@ def wrappers(pages: DataFrame) -> DataFrame:
             yield _rows({current: wrapper})
 
     schema = "host string, wrapper string"
-    parts = pages.select(host(F.col("url")).alias("host"), "html").mapInPandas(infer, schema)
+    different = pages.select(host(F.col("url")).alias("host"), "html").mapInPandas(infer, "host string, content long, wrapper string")
+    different = different.dropDuplicates(["host", "content"]).sortWithinPartitions("host")
+    parts = different.select("host", "wrapper").mapInPandas(combine, schema)
     parts = parts.withColumn("part", F.spark_partition_id() % PARTS)
     parts = parts.repartition("host", "part").sortWithinPartitions("host").select("host", "wrapper").mapInPandas(combine, schema)
     return parts.repartition("host").sortWithinPartitions("host").mapInPandas(combine, schema)
