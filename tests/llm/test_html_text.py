@@ -37,6 +37,12 @@ def test_copies_of_a_page_keep_their_own_text(spark):
     assert found["0"] == "Story 0 begins\nand ends 0."
 
 
+def test_repeated_texts_inside_articles_are_template(spark):
+    page = "<article><h1>Story {0}</h1><p>It begins {0}</p><div>Read our daily letter</div><p>and ends.</p></article>"
+    found = texts(spark, [(str(k), "http://h/", page.format(k)) for k in range(4)])
+    assert found == {str(k): f"Story {k}\nIt begins {k}\nand ends." for k in range(4)}
+
+
 def test_alignment_widens_the_wrapper():
     one, two = (page_wrapper(blocks(h)) for h in ("<h1>T</h1><p>a</p><p>b</p>", "<h1>T</h1><h2>s</h2><p>a</p><ul><li>x</ul><p>c</p>"))
     both = align(one, two)

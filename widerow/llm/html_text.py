@@ -5,8 +5,8 @@ another into a wrapper, a union-free regular expression of blocks. Where streams
 a block that some pages lack becomes optional, blocks that come again or in another order become one repeated
 group, and a text that differs becomes a text slot.
 
-The wrapper then tells which blocks hold the article. If a page has an ``article`` or ``main`` element, those are the blocks in it;
-else they are all blocks but link lists and texts that the host repeats on its pages. Menus, footers, sidebars,
+The wrapper then tells which blocks hold the article. If a page has an ``article`` or ``main`` element, those are blocks in it;
+else they are all blocks but link lists. Blocks whose text the host repeats on its pages are left out in both cases. Menus, footers, sidebars,
 adverts, notices, forms and comments, known by their tags and class names, never count.
 
 Copies of a page would make its own text look like a template, so pages of a host that share all text which may be
@@ -251,11 +251,11 @@ def _either(a: Slot | None, b: Slot | None) -> Slot:
 
 def content_paths(wrapper: Wrapper) -> list[int]:
     """The paths of the slots that hold a page's main text."""
-    varied = any(s.text is None for s in wrapper.slots.values() if s.kind == PLAIN)
+    varied = {s.kind for s in wrapper.slots.values() if s.text is None}
 
     def is_content(slot: Slot) -> bool:
-        template = varied and slot.text is not None and slot.pages >= max(TEMPLATE_PAGES, wrapper.pages / 2)
-        return slot.kind == ARTICLE or (slot.kind == PLAIN and not template and slot.linked * 2 <= slot.size)
+        template = slot.kind in varied and slot.text is not None and slot.pages >= max(TEMPLATE_PAGES, wrapper.pages / 2)
+        return not template and (slot.kind == ARTICLE or (slot.kind == PLAIN and slot.linked * 2 <= slot.size))
 
     return [path for path, slot in wrapper.slots.items() if is_content(slot)]
 
