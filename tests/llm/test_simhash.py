@@ -58,5 +58,12 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in without_near_copies(documents(spark, texts)).collect()) == sorted(set(group))
 
 
+def test_one_row_of_a_group_stays_without_or_with_repeated_ids(spark):
+    same = ["one two three", "ONE two three", "One  two three", "one two three"]
+    for ids in ([None] * 4, [1] * 4, [1, 1, None, 2]):
+        assert without_near_copies(documents(spark, same, ids=ids)).count() == 1
+    assert without_near_copies(documents(spark, [*same, "quite another text"], ids=[None] * 5)).count() == 2
+
+
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, [])).count() == 0

@@ -139,25 +139,32 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Per document: ``doc_id, text_hash, fingerprint`` (hexadecimal), ``component_id`` (smallest id of its group)."""
-    documents = stored(fingerprints(docs, words), "fingerprints")
+    """Per document: ``doc_id, text_hash, fingerprint`` (hexadecimal), ``component_id`` (smallest id of its group).
+
+    ``component`` and ``row_no`` number the groups and the rows.
+    """
+    documents = stored(fingerprints(docs, words).withColumn("row_no", F.monotonically_increasing_id()), "fingerprints")
     prints = stored(documents.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = components(similar_fingerprints(prints.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
     grouped = stored(
         prints.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint-groups"
     )
     first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return documents.join(grouped.join(first, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "text_hash", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    return documents.join(grouped.join(first, "component").select("fingerprint", "component", "component_id"), "fingerprint").select(
+        "doc_id", "text_hash", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "component", "row_no"
     )
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id."""
-    found = near_duplicates(docs).select("doc_id", "text_hash", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
-    return keep_rows(docs, stored(found, "near-copies"))
+    """``docs`` with one row of each group: the one with the smallest id, then text hash, then place."""
+    found = stored(near_duplicates(docs).select("doc_id", "text_hash", "component_id", "component", "row_no"), "near-duplicates")
+    smallest = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = smallest.groupBy("component").agg(F.min(F.struct("text_hash", "row_no")).alias("first"))
+    kept = first.select(F.col("first.row_no").alias("row_no"), F.lit(True).alias("kept"))
+    decided = found.join(kept, "row_no", "left").select("doc_id", "text_hash", F.coalesce("kept", F.lit(False)).alias("kept"))
+    return keep_rows(docs, stored(decided, "near-copies"))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document of the corpus."""
-    return near_duplicates(landing(spark, tables_dir, "documents")).drop("text_hash")
+    return near_duplicates(landing(spark, tables_dir, "documents")).drop("text_hash", "component", "row_no")
