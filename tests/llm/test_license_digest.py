@@ -1,9 +1,11 @@
+import hashlib
 import re
 import textwrap
+import time
 from pathlib import Path
 
-from corpus import documents
-from widerow.llm.license_digest import KNOWN_DIGESTS, KNOWN_TEXTS, known_licenses, licenses
+from corpus import documents, saved
+from widerow.llm.license_digest import KNOWN_DIGESTS, KNOWN_TEXTS, known_licenses, license_report, licenses
 
 PUBLISHED = {path.stem: path.read_text() for path in (Path(__file__).parent / "licenses").glob("*.txt")}
 
@@ -74,3 +76,32 @@ def test_repeated_rows_and_empty_table(spark):
     known = known_licenses(spark)
     assert licenses(documents(spark, ["a", "a"], ids=[1, 1]), known).count() == 2
     assert licenses(documents(spark, []), known).count() == 0
+
+
+def test_notices_in_source_files(spark):
+    apache = PUBLISHED["Apache-2.0"].partition("[name of copyright owner]")[2]
+    gpl = re.search(r"This program is free software.*?later version\.", PUBLISHED["GPL-3.0"], re.S)[0]
+    texts = {
+        apache: ["Apache-2.0"],
+        "/*\n * Copyright 2020 Somebody\n *\n * " + "\n * ".join(line.strip() for line in gpl.split("\n")) + "\n *\n * More.\n */\nint x;": ["GPL-3.0"],
+        "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "This license is free of charge.\nThis is all.": [],
+    }
+    rows = licenses(documents(spark, list(texts)), known_licenses(spark)).collect()
+    assert [r.notices for r in sorted(rows, key=lambda r: r.doc_id)] == list(texts.values())
+
+
+def test_long_runs_after_copyright_take_seconds(spark):
+    runs = [" ", "\n", "©", "(c)", "(c) ", "copyright ", "copyright\n", "© [year ", "\n \n", "© 2020 ", "2020 "]
+    texts = ["Copyright" + run * (1_000_000 // len(run)) + "x" for run in runs]
+    start = time.monotonic()
+    assert found(spark, texts) == [None] * len(texts)
+    assert time.monotonic() - start < 60
+
+
+def test_report_over_tables(spark, tmp_path):
+    saved(documents(spark, [None, "SPDX-License-Identifier: ISC", "", KNOWN_TEXTS[0][1]]), tmp_path, "documents")
+    rows = {r.doc_id: r for r in license_report(spark, str(tmp_path)).collect()}
+    assert [rows[k].license for k in range(4)] == [None, "ISC", None, "MIT"]
+    assert rows[0].canonical_sha256 == rows[2].canonical_sha256 == hashlib.sha256(b"").hexdigest()

@@ -102,6 +102,11 @@ LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRA
 OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 
 For more information, please refer to <https://unlicense.org>"""),
+    (
+        "Apache-2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at""",
+    ),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -111,6 +116,16 @@ For more information, please refer to <https://unlicense.org>"""),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+#: How programs under the GNU licences name them, for each of their versions.
+GNU_NOTICE = """{0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} as published by
+the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version."""
+GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+}
 #: Titles that may stand above the full texts.
 TITLES = {
     "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "License: MIT", "(The MIT License)", "MIT"],
@@ -142,15 +157,19 @@ TERMS_DIGESTS = {
 }
 #: What the text after a copyright statement begins with, where no line break parts the two.
 OPENINGS = r"(?=\b(?:everyone is permitted|permission is hereby|permission to use|redistribution and use|licensed under|this program)\b|$)"
-MARKED = r"(?:copyright|\(c\)|©)(?:\s|\(c\)|©|[:,])*"
+#: Stands for "(c)" while copyright statements are sought, so that every copyright sign is one character.
+SIGN = "\ue000"
+#: A run of copyright signs, made one before the search, which would else begin anew at each of them.
+SIGNS = rf"([©{SIGN}])[\s:,©{SIGN}]*+"
+MARKED = rf"(?:copyright|[©{SIGN}])[\s:,©{SIGN}]*+"
 #: Copyright statements: they have a placeholder, a year or a name. Comment marks may precede those that take a line.
 STATEMENTS = [
     r"\ball\s+rights\s+reserved\b\.?",
     MARKED + r"\d{4}[\d,\s-]*free\s+software\s+foundation,\s+inc(?s:.{0,200}?)(?=everyone\s+is\s+permitted)",
-    MARKED + r"(?:[<\[{]\s*(?:year|yyyy)[^>\]}]*[>\]}],?\s*[<\[{][^>\]}]*[>\]}]|year\s+name\s+of\s+author)",
-    r"(?m)^[^\p{L}\p{N}(©\n]*(?:portions )?" + MARKED + r"\d{4}.*?" + OPENINGS,
-    r"(?m)^[^\p{L}\p{N}(©\n]*copyright[ :]*(?:\(c\)|©)[ :]*\p{L}.*?" + OPENINGS,
-    r"(?m)(?:\A|\n[^\p{L}\p{N}\n]*\n)[^\p{L}\p{N}(\n]*copyright (?:by )?"
+    MARKED + r"(?:[<\[{]\s*(?:year|yyyy)[^>\]}]{0,100}[>\]}],?\s*[<\[{][^>\]}]{0,100}[>\]}]|year\s+name\s+of\s+author)",
+    rf"(?m)^[^\p{{L}}\p{{N}}(©{SIGN}\n]*(?:portions )?" + MARKED + r"\d{4}.*?" + OPENINGS,
+    rf"(?m)^[^\p{{L}}\p{{N}}(©{SIGN}\n]*copyright[ :]*[©{SIGN}][ :]*\p{{L}}.*?" + OPENINGS,
+    r"(?m)(?:\A|\n[^\p{L}\p{N}\n]*\n)[^\p{L}\p{N}(" + SIGN + r"\n]*copyright (?:by )?"
     r"(?!(?:acts?|and|disclaimer|holders?|in|infringement|is|laws?|licen[cs]es?|notices?|of|office|or|owners?|statement|terms?|treaty)\b)\p{L}.*?" + OPENINGS,
 ]
 #: Words with several accepted spellings, and the one that is kept. Only single spaces part the words here.
@@ -166,14 +185,18 @@ SPELLINGS = [
     (r"\b\d (?=redistributions (?:of|in)\b|neither the name\b)", ""),
     (r"\bneither the name of .{1,100}? nor the names of (?:its|any|the) contributors", "neither the name of the copyright holder nor the names of its contributors"),
 ]
+#: A line without letters and digits, such as one of comment marks, ends a paragraph.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 OTHER_CHARACTERS = r"[^\p{L}\p{N}]+"
 
 
 def canonical(text: Column) -> Column:
     """The form of a text that its digest is taken of; it does not depend on how paragraphs are wrapped."""
-    text = F.lower(F.coalesce(text, F.lit("")))
+    text = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("(c)"), F.lit(SIGN))
+    text = F.regexp_replace(text, SIGNS, "$1 ")
     for statement in STATEMENTS:
         text = F.regexp_replace(text, statement, "\n")
+    text = F.replace(text, F.lit(SIGN), F.lit("(c)"))
     text = F.regexp_replace(F.regexp_replace(text, "&", " and "), OTHER_CHARACTERS, " ")
     for spelling, kept in SPELLINGS:
         text = F.regexp_replace(text, spelling, kept)
@@ -184,21 +207,31 @@ def canonical_digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def notices() -> list[tuple[str, str]]:
+    """Licences and the short notices that name them and follow a rule."""
+    names = {name for name, _ in KNOWN_TEXTS} | set(KNOWN_DIGESTS)
+    found = [(name, f"SPDX-License-Identifier: {name}{kind}") for name in names for kind in ["", *(["-only", "-or-later"] if name in GNU_LICENSES else [])]]
+    for name, (title, version) in GNU_LICENSES.items():
+        found += [(name, GNU_NOTICE.format(work, ":", title, ",", version)) for work in ("This program", "This library", "This file", "This software")]
+    return found
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license, digest`` of the licences and notices above; a fixed list."""
-    titled = [(name, f"{title}\n\n{text}") for name, text in KNOWN_TEXTS if "\n" in text for title in TITLES[name]]
-    texts = spark.createDataFrame(KNOWN_TEXTS + titled, "license string, text string")
+    titled = [(name, f"{title}\n\n{text}") for name, text in KNOWN_TEXTS if name in TITLES and "\n" in text for title in TITLES[name]]
+    texts = spark.createDataFrame(KNOWN_TEXTS + titled + notices(), "license string, text string")
     digests = spark.createDataFrame([*KNOWN_DIGESTS.items(), *TERMS_DIGESTS.items()], "license string, digest string")
     return texts.select("license", canonical_digest(F.col("text")).alias("digest")).unionByName(digests).distinct()
 
 
 def licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Per document: ``doc_id, canonical_sha256``, ``license`` of the whole text, and ``notices``: licences of single lines."""
-    # Numbered before the lines are unfolded, so that all of a document's lines share its number.
+    """Per document: ``doc_id, canonical_sha256``, ``license`` of the whole text, and ``notices``: licences of single lines and paragraphs."""
+    # Numbered before the parts are unfolded, so that all of a document's parts share its number.
     numbered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row_no"))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.lower(line).rlike("licen[cs]e"))
+    paragraphs = F.filter(F.split("text", PARAGRAPH_END), lambda paragraph: paragraph.contains("\n"))
+    named = F.filter(F.concat(F.split("text", "\n"), paragraphs), lambda part: F.lower(part).rlike("licen[cs]e"))
     whole = F.struct(F.lit(True).alias("whole"), F.col("text").alias("text"))
-    parts = F.transform(lines, lambda line: F.struct(F.lit(False).alias("whole"), line.alias("text")))
+    parts = F.transform(named, lambda part: F.struct(F.lit(False).alias("whole"), part.alias("text")))
     units = numbered.select("doc_id", "row_no", F.explode(F.concat(F.array(whole), parts)).alias("unit"))
     looked_up = units.select("doc_id", "row_no", "unit.whole", canonical_digest(F.col("unit.text")).alias("digest")).join(
         F.broadcast(known), "digest", "left"
