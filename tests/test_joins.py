@@ -49,7 +49,12 @@ def test_cogroup_pairs_equal_join_pairs(spark, small_dir):
     assert pairs == joined
     groups = join_jobs.cogroup_by_key(spark, small_dir).collect()
     assert len({g["key"] for g in groups}) == len(groups)
-    assert all(g["media_line_ids"] == sorted(g["media_line_ids"]) for g in groups)
+    titles, plays = collections.defaultdict(list), collections.defaultdict(list)
+    prep = prepared_rows(spark, small_dir)
+    for bags, rows, place in ((titles, prep["media_lines"], 0), (plays, prep["stream_lines"], 3)):
+        for line_id, fields in sorted(rows.items()):
+            bags[fields[place]].append(line_id)
+    assert {g["key"]: (g["media_line_ids"], g["play_line_ids"]) for g in groups} == {k: (titles[k], plays[k]) for k in {*titles, *plays}}
 
 
 def test_merge_right_wins_and_nulls_drop(spark):

@@ -16,6 +16,7 @@ Parsed form of one line (column type :data:`PARSED_TYPE`)::
                ftext   field text: ``text`` for scalars, the element's field text for a
                        one-element array whose element has one; NULL when not acceptable
                count   how many times the name appears in the line (last one wins)
+               json    the member as compact JSON text, NULL for null; only in :func:`whole_record`
 """
 
 from __future__ import annotations
@@ -57,6 +58,13 @@ PARSED_TYPE = StructType(
     ]
 )
 
+RECORD_TYPE = StructType(
+    [
+        StructField("status", StringType()),
+        StructField("members", ArrayType(StructType([*MEMBER_TYPE, StructField("json", StringType())]))),
+    ]
+)
+
 
 class _Number(str):
     """A JSON number kept as its source text."""
@@ -120,6 +128,44 @@ def field_text(value):
     return scalar_text(value)
 
 
+_ESCAPES = str.maketrans({'"': '\\"', "\\": "\\\\"} | {chr(code): f"\\u{code:04x}" for code in range(32)})
+
+
+def _quoted(text: str) -> str:
+    return '"' + _clean(text).translate(_ESCAPES) + '"'
+
+
+class _Written(str):
+    """A finished piece of JSON text."""
+
+
+def compact_json(value) -> str:
+    """A decoded value as JSON text without white space, of any depth.
+
+    Members of objects stand in code-point order of their names. Of a repeated name the last value counts, and null members are left out.
+    Numbers keep their source text.
+    """
+    done: list[str] = []
+    left = [value]
+    while left:
+        item = left.pop()
+        if isinstance(item, _Written | _Number):
+            done.append(item)
+        elif isinstance(item, str):
+            done.append(_quoted(item))
+        elif isinstance(item, list):
+            named = isinstance(item, _Object)
+            inner: list = []
+            for part in sorted((m for m in dict(item).items() if m[1] is not None), key=lambda m: m[0]) if named else item:
+                inner.append(_Written(","))
+                inner += [_Written(_quoted(part[0]) + ":"), part[1]] if named else [part]
+            left += [_Written("}" if named else "]"), *reversed(inner[1:])]
+            done.append("{" if named else "[")
+        else:
+            done.append("null" if item is None else scalar_text(item))
+    return "".join(done)
+
+
 _TOKEN = re.compile(
     r'[ \t\n\r]*(?:("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")'
     r"|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)|(true|false|null)|([\[\]{},:]))"
@@ -234,8 +280,8 @@ def pick_fields(line: Column | str, fields: list[str], extra: list[str] | None =
     return pick.asNondeterministic()(F.col(line) if isinstance(line, str) else line)
 
 
-def parse_line(line, decoder: json.JSONDecoder | None = None):
-    """Parse one line into ``(status, members)`` as described in the module docstring."""
+def parse_line(line, decoder: json.JSONDecoder | None = None, whole: bool = False):
+    """Parse one line into ``(status, members)`` as described in the module docstring; ``whole`` adds ``json``."""
     if line is None:
         return "not_json", None
     try:
@@ -260,20 +306,26 @@ def parse_line(line, decoder: json.JSONDecoder | None = None):
                 "count": counts[name],
             }
         )
+        if whole:
+            members[-1]["json"] = None if v is None else _quoted(name) + ":" + compact_json(v)
     return "ok", members
 
 
+def _parse_lines(lines: pd.Series, whole: bool) -> pd.DataFrame:
+    decoder = make_decoder()
+    return pd.DataFrame([parse_line(line, decoder, whole) for line in lines], columns=["status", "members"])
+
+
 @pandas_udf(PARSED_TYPE)
 def parse_json_lines(lines: pd.Series) -> pd.DataFrame:
     """Vectorized parse of a string column into :data:`PARSED_TYPE`."""
-    decoder = make_decoder()
-    statuses = []
-    members = []
-    for line in lines:
-        s, m = parse_line(line, decoder)
-        statuses.append(s)
-        members.append(m)
-    return pd.DataFrame({"status": statuses, "members": members})
+    return _parse_lines(lines, whole=False)
+
+
+@pandas_udf(RECORD_TYPE)
+def parse_json_records(lines: pd.Series) -> pd.DataFrame:
+    """Vectorized parse of a string column into :data:`RECORD_TYPE`."""
+    return _parse_lines(lines, whole=True)
 
 
 def parsed(line: Column | str) -> Column:
@@ -281,6 +333,11 @@ def parsed(line: Column | str) -> Column:
     return parse_json_lines.asNondeterministic()(F.col(line) if isinstance(line, str) else line)
 
 
+def whole_record(line: Column | str) -> Column:
+    """Like :func:`parsed`, but every member also has its JSON text, nested values included."""
+    return parse_json_records.asNondeterministic()(F.col(line) if isinstance(line, str) else line)
+
+
 def member(doc: Column, name: str) -> Column:
     """The member struct named exactly ``name`` (NULL when absent or the line is not an object)."""
     return F.get(F.filter(doc["members"], lambda m: m["name"] == F.lit(name)), 0)

@@ -1,7 +1,7 @@
-"""Schemaless records: join and merge whole JSON records whose fields are not known in advance.
+"""Schemaless records: join, merge and write whole JSON records whose fields are not known in advance.
 
 A record is the ``members`` array of a parsed line (see :mod:`widerow.functions.jsontext`),
-reduced here to ``name``, ``kind`` and ``text``. Merging is a shallow union of two records'
+reduced here to ``name``, ``kind``, ``text`` and ``json``. Merging is a shallow union of two records'
 members: a name on both sides takes the right side's value even when that value is '' or null,
 nested values are taken whole, and a name whose merged value is null is left out.
 
@@ -10,19 +10,21 @@ Everything is built-in higher-order array functions, so a merge runs inside the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widerow.functions.jsontext import is_object, parsed
+from widerow.functions.jsontext import is_object, whole_record
+from widerow.sources.jsonl import read_lines, write_lines
+from widerow.sources.scratch import stored
+from widerow.sources.tables import spread
 
+VALUE = ["kind", "text", "json"]
 
-def document(doc: Column | str) -> Column:
-    """The members of a parsed line as ``array<struct<name, kind, text>>`` (NULL unless an object)."""
-    d = F.col(doc) if isinstance(doc, str) else doc
-    return F.when(
-        is_object(d),
-        F.transform(d["members"], lambda m: F.struct(m["name"].alias("name"), m["kind"].alias("kind"), m["text"].alias("text"))),
-    )
+
+def document(record: Column | str) -> Column:
+    """The members of a whole record as ``array<struct<name, kind, text, json>>`` (NULL unless an object)."""
+    d = F.col(record) if isinstance(record, str) else record
+    return F.when(is_object(d), F.transform(d["members"], lambda m: F.struct(*[m[f].alias(f) for f in ["name", *VALUE]])))
 
 
 def merged(left: Column | str, right: Column | str) -> Column:
@@ -34,25 +36,34 @@ def merged(left: Column | str, right: Column | str) -> Column:
     rcol = F.col(right) if isinstance(right, str) else right
 
     def tagged(members: Column, side: str) -> Column:
-        return F.transform(
-            members, lambda m: F.struct(m["name"].alias("name"), F.lit(side).alias("side"), m["kind"].alias("kind"), m["text"].alias("text"))
-        )
+        return F.transform(members, lambda m: F.struct(m["name"].alias("name"), F.lit(side).alias("side"), *[m[f].alias(f) for f in VALUE]))
 
     left_only = F.filter(lcol, lambda m: ~F.exists(rcol, lambda r: r["name"] == m["name"]))
     union = F.concat(tagged(left_only, "left"), tagged(rcol, "right"))
     return F.filter(union, lambda m: m["kind"] != F.lit("null"))
 
 
+def document_json(doc: Column | str) -> Column:
+    """A document as one line of compact JSON, its names in code-point order and null members left out."""
+    d = F.col(doc) if isinstance(doc, str) else doc
+    in_order = F.array_sort(F.transform(d, lambda m: F.struct(m["name"], m["json"].alias("json"))))
+    return F.concat(F.lit("{"), F.array_join(F.transform(in_order, lambda m: m["json"]), ","), F.lit("}"))
+
+
+def key_text(record: Column, key: str) -> Column:
+    """The field text of the top-level ``key``; NULL when absent or not acceptable."""
+    return F.get(F.filter(record["members"], lambda m: m["name"] == F.lit(key)), 0)["ftext"]
+
+
 def keyed_documents(lines: DataFrame, key: str, carry: list[str]) -> DataFrame:
     """Object lines that hold an acceptable ``key`` member, as ``carry`` columns, ``key`` text and ``doc``.
 
     A record without the key is dropped; '' is a key like any other.
     """
-    p = lines.select(*carry, parsed("line").alias("p"))
-    key_text = F.get(F.filter(p["p"]["members"], lambda m: m["name"] == F.lit(key)), 0)["ftext"]
+    p = lines.select(*carry, whole_record("line").alias("p"))
     return (
         p.where(is_object(F.col("p")))
-        .select(*carry, key_text.alias("key"), document("p").alias("doc"))
+        .select(*carry, key_text(F.col("p"), key).alias("key"), document("p").alias("doc"))
         .where(F.col("key").isNotNull())
     )
 
@@ -67,3 +78,25 @@ def join_records(left_lines: DataFrame, right_lines: DataFrame, key: str, left_i
     left = keyed_documents(left_lines, key, [left_id]).withColumnRenamed("doc", "left_doc")
     right = keyed_documents(right_lines, key, [right_id]).withColumnRenamed("doc", "right_doc")
     return left.join(right, "key", "inner").select(left_id, right_id, "key", merged("left_doc", "right_doc").alias("doc"))
+
+
+def _checked_documents(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """``key, doc`` of the records in a file that have the key, stored. A line that is no object or has a bad key fails the run."""
+    p = F.col("p")
+    lines = spread(read_lines(spark, path)).select(whole_record("line").alias("p"))
+    bad_key = F.exists(p["members"], lambda m: (m["name"] == F.lit(key)) & m["ftext"].isNull())
+    problem = F.when(~is_object(p), p["status"]).when(bad_key, F.lit(f"bad value of {key}"))
+    checked = lines.where(F.assert_true(problem.isNull(), F.concat(F.lit(f"rejected line of {path}: "), problem)).isNull())
+    keyed = checked.select(key_text(p, key).alias("key"), document(p).alias("doc"))
+    return stored(keyed.where(F.col("key").isNotNull()), "checked-records")
+
+
+def join_json_datasets(spark: SparkSession, left_path: str, right_path: str, key: str, output_path: str) -> None:
+    """Join two gzip JSON-lines datasets on the text of the top-level ``key`` and write each merged record as a JSON line.
+
+    The paths may be globs. Records without the key are dropped, '' is a key like any other, and repeated records multiply. The right
+    side wins clashes. Every line is checked before anything is joined, so a run that fails leaves no output.
+    """
+    left, right = (_checked_documents(spark, path, key) for path in (left_path, right_path))
+    pairs = left.withColumnRenamed("doc", "left_doc").join(right.withColumnRenamed("doc", "right_doc"), "key")
+    write_lines(pairs.select(document_json(merged("left_doc", "right_doc"))), output_path)

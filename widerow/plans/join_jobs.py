@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widerow.operators import joins, records
-from widerow.functions.jsontext import text_or_empty
+from widerow.functions.jsontext import text_or_empty, whole_record
 from widerow.plans import feeds
 from widerow.sources.tables import media_lines, stream_lines, user_lines
 
@@ -119,13 +119,14 @@ def merge_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The play is the right side and wins clashes.
     """
-    doc = F.col("doc")
-    plays = feeds.accepted(stream_lines(spark, tables_dir), feeds.PLAY_FIELDS).select(
-        F.col("line_id").alias("play_line_id"), text_or_empty(doc, "media_id").alias("media_id"), records.document(doc).alias("right_doc")
-    )
-    media = feeds.accepted(media_lines(spark, tables_dir), feeds.MEDIA_FIELDS).select(
-        F.col("line_id").alias("media_line_id"), text_or_empty(doc, "media_id").alias("media_id"), records.document(doc).alias("left_doc")
-    )
+
+    def whole(lines: DataFrame, fields: list[str], line_id: str, doc: str) -> DataFrame:
+        record = F.col("record")
+        read = lines.select("line_id", whole_record("line").alias("record")).where(feeds.accepted_condition(record, fields))
+        return read.select(F.col("line_id").alias(line_id), text_or_empty(record, "media_id").alias("media_id"), records.document(record).alias(doc))
+
+    plays = whole(stream_lines(spark, tables_dir), feeds.PLAY_FIELDS, "play_line_id", "right_doc")
+    media = whole(media_lines(spark, tables_dir), feeds.MEDIA_FIELDS, "media_line_id", "left_doc")
     pairs = plays.join(media, "media_id")
     return pairs.select(
         "media_line_id", "play_line_id", F.explode(records.merged("left_doc", "right_doc")).alias("m")

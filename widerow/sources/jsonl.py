@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read every file matched by ``path`` (a glob, folder or list) as one ``line`` per text line.
 
-    Spark raises when the glob matches no file. Lines are split at line breaks only, so a blank
-    line is kept as ''.
+    Spark raises when the glob matches no file. Lines end at ``\\n`` only: a blank line is kept as '', and a
+    carriage return, which is white space to JSON, stays in its line.
     """
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
 def write_lines(df: DataFrame, path: str, overwrite: bool = False) -> None:
