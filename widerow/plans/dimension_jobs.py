@@ -95,12 +95,20 @@ def asof_user_profile_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matched.select("play_line_id", "user_line_id", *feeds.USER_FIELDS[1:])
 
 
+def with_current_dimensions(plays: DataFrame, media: DataFrame, users: DataFrame) -> DataFrame:
+    """Prepared plays with the fields of the latest title and profile of their ids; titles and profiles have ``received_at``."""
+    titles = latest_media(media).drop("line_id", "received_at")
+    profiles = latest_users(users).drop("line_id", "received_at")
+    wide = plays.withColumnRenamed("line_id", "play_line_id").join(titles, "media_id").join(profiles, "user_id")
+    return wide.select("play_line_id", *feeds.DENORM_FIELDS)
+
+
 def denormalize_current_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship's joins against the latest title and latest profile per key: at most one row per play."""
-    plays = feeds.prepare_plays(stream_lines(spark, tables_dir)).withColumnRenamed("line_id", "play_line_id")
-    media = latest_media(feeds.prepare_media(media_lines(spark, tables_dir), keep=RECEIVED)).drop("line_id", "received_at")
-    users = latest_users(feeds.prepare_users(user_lines(spark, tables_dir), keep=RECEIVED)).drop("line_id", "received_at")
-    return plays.join(media, "media_id").join(users, "user_id").select("play_line_id", *feeds.DENORM_FIELDS)
+    plays = feeds.prepare_plays(stream_lines(spark, tables_dir))
+    media = feeds.prepare_media(media_lines(spark, tables_dir), keep=RECEIVED)
+    users = feeds.prepare_users(user_lines(spark, tables_dir), keep=RECEIVED)
+    return with_current_dimensions(plays, media, users)
 
 
 def plays_before_dimension_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:

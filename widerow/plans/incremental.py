@@ -25,7 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from widerow.plans.denormalize import DENORM_FIELDS
 from widerow.plans.feeds import MEDIA_FIELDS, PLAY_FIELDS, USER_FIELDS, prepare
 from widerow.plans.play_jobs import utc_date
-from widerow.sources.scratch import new_folder
+from widerow.sources.scratch import new_folder, path_exists
 from widerow.sources.tables import media_lines, stream_lines, user_lines
 
 LEDGER_SCHEMA = StructType(
@@ -34,14 +34,9 @@ LEDGER_SCHEMA = StructType(
 OUTPUT_COLUMNS = [*DENORM_FIELDS, "delivery_date"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """Processed source files with the delivery that was used and the run that used it."""
-    if not _exists(spark, ledger_path):
+    if not path_exists(spark, ledger_path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
 
