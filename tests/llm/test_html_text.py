@@ -1,4 +1,9 @@
-from widerow.llm.html_text import Wrapper, align, blocks, content_paths, main_texts, page_wrapper
+import time
+
+import pytest
+
+from corpus import saved
+from widerow.llm.html_text import Wrapper, align, blocks, main_texts, page_text_report, page_wrapper, template_paths
 
 ARTICLE = (
     "<body class=has-sidebar><nav><ul><li><a href=x>Home</a></ul></nav><div class='ad-box'>Buy</div><script>var t='</p>';</script>"
@@ -51,7 +56,8 @@ def test_alignment_widens_the_wrapper():
     assert h1.text is not None and p.text is None
     assert both.repeats == [(2, 3)]
     assert Wrapper.read(both.written()) == both
-    assert set(content_paths(both)) == set(both.slots)
+    assert template_paths(both) == []
+    assert list(both.only(list(both.slots)[2:]).slots) == list(both.slots)[2:] and both.only(list(both.slots)[2:]).repeats == [(0, 1)]
 
 
 def test_deep_nesting():
@@ -62,3 +68,58 @@ def test_deep_nesting():
 
 def test_empty_table(spark):
     assert texts(spark, []) == {}
+
+
+def report(spark, folder, pages):
+    """The query's texts in the order of ``pages``, all of different hosts unless they name one."""
+    rows = [(k, *(page if isinstance(page, tuple) else (f"http://h{k}/", page))) for k, page in enumerate(pages)]
+    saved(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), folder, "pages")
+    found = {r.page_id: r for r in page_text_report(spark, str(folder)).collect()}
+    assert all(r.n_chars == len(r.text) for r in found.values())
+    return [found[k].text for k in range(len(pages))]
+
+
+STORY = "<p>It was a long day in the old town, and nobody knew why.</p>"
+SAID = "It was a long day in the old town, and nobody knew why."
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f"<form id=aspnetForm><div class=menu>Home</div><article><h1>T</h1>{STORY}</article></form>", f"T\n{SAID}"),
+        (f"<form><ul class=nav><li>Home</ul><div>{STORY}</div></form>", SAID),
+        (f"<form><input><p>Search here</p></form><div>{STORY}</div>", SAID),
+        (f"<p>Before</p><svg/>{STORY}<svg><text>no</text></svg>", f"Before\n{SAID}"),
+        (f"<p>Before</p><button>Go {STORY}", f"Before\nGo\n{SAID}"),
+        (f"<div class='page sidebar-left'><div class=sidebar>Aside</div><div>{STORY}</div></div>", SAID),
+        (f"<div class=header><p>My site</p></div><div>{STORY}</div>", SAID),
+        (f"<div class=post>{STORY}</div><div class=comments>{'<p>I think so too, and that at length.</p>' * 9}</div>", SAID),
+        (f"<main>{STORY}</main><div class=related><article>Another story</article></div>", SAID),
+        (f"<p title='a<b'>1 < 2 and 3 > 2</p>{STORY}", f"1 < 2 and 3 > 2\n{SAID}"),
+    ],
+)
+def test_page_parts_that_hold_the_text(spark, tmp_path, html, text):
+    assert report(spark, tmp_path, [html, None]) == [text, ""]
+
+
+def test_headings_and_code_that_articles_share_stay(spark, tmp_path):
+    page = "<article><h1>Cake {0}</h1><h2>Ingredients</h2><p>{0} eggs</p><pre>make all</pre><div>Read our daily letter</div></article>"
+    assert report(spark, tmp_path, [("http://h/", page.format(k)) for k in range(5)]) == [f"Cake {k}\nIngredients\n{k} eggs\nmake all" for k in range(5)]
+
+
+def test_stray_and_unclosed_tags_take_seconds():
+    start = time.monotonic()
+    for piece in ("a <b ", "<script <", "<button>x", "<svg>", "<!-- ", "<a '", "<div class=sidebar>x", "</div>x", "<p <p>"):
+        blocks(piece * (5_000_000 // len(piece) // (1 if piece == "a <b " else 10)))
+    assert time.monotonic() - start < 60
+
+
+def test_class_names_of_single_pages_stay_out_of_the_wrapper(spark):
+    def seconds(count):
+        pages = [(str(k), "http://h/", "".join(f"<div class=x{chr(97 + j)}{''.join(chr(97 + int(c)) for c in str(k))}><p>Text {k} {j}</p></div>" for j in range(9))) for k in range(count)]
+        start = time.monotonic()
+        assert texts(spark, pages)["7"] == "\n".join(f"Text 7 {j}" for j in range(9))
+        return time.monotonic() - start
+
+    seconds(200)
+    assert seconds(20_000) < 15 * max(2, seconds(2000))
