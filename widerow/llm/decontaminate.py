@@ -5,8 +5,9 @@ one window. All windows go into one automaton over word numbers, and each docume
 through it once. Case, punctuation and white space do not matter. A document word inside any window that occurs is
 hit; word positions lead back to character offsets in the original text.
 
-The benchmark is broadcast, so its size is checked first. It is cut into blocks of bounded size: a worker holds
-one block's automaton at a time, and a document is read against each block.
+The benchmark is broadcast, so its size is checked first. One automaton of bounded size holds the whole benchmark, or a block of a larger one.
+Blocks are searched one after another: each pass over the documents stores the few texts in which its block occurs, so a worker
+builds each automaton once, and the hits of all passes are then joined to the documents by their texts.
 
 Defined results: null texts and texts without words are never hit, and items without words match nothing.
 Repeated items count once per id, and items without an id are ignored in the id list but still hit. An
@@ -17,14 +18,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import repeat
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widerow.llm.rows import spare_name
+from widerow.sources.scratch import stored
 from widerow.sources.tables import landing
 
 WINDOW_WORDS = 10
@@ -75,7 +79,7 @@ class Windows:
 
 @lru_cache(maxsize=1)
 def block_windows(items: tuple[tuple[str | None, str], ...]) -> Windows:
-    """The automaton of a block, kept by a worker until it needs another block's."""
+    """The automaton of a block, kept by a worker until the pass over the next block."""
     return Windows(items)
 
 
@@ -114,48 +118,77 @@ def benchmark_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> li
 
 
 HITS = "n_words long, n_hit long, items array<string>, spans array<struct<start: int, end: int>>"
+FOUND = "ranges array<struct<start: int, end: int>>, items array<string>"
+#: Together they stand for a text in place of the text itself.
+TEXT_KEY = ["text_hash", "text_check", "text_size"]
 
 
-def benchmark_hits(benchmark: DataFrame, block_words: int = BLOCK_WORDS):
-    """A column function of a text: its words, hit words, the items found and the hit spans in the original text."""
-    blocks = benchmark.sparkSession.sparkContext.broadcast(benchmark_blocks(benchmark, block_words))
+def _hits(texts: pd.Series, found: Iterable[tuple[list[tuple[int, int]], Iterable[str | None]]]) -> pd.DataFrame:
+    """``HITS`` of texts, from the word ranges and the items found in each."""
+    rows = []
+    for text, (ranges, items) in zip(texts, found):
+        ranges = covered(ranges)
+        spans = [{"start": a, "end": b} for a, b in original_spans(text, ranges)]
+        rows.append((len(text_words(text)), sum(end - start for start, end in ranges), sorted({i for i in items if i is not None}), spans))
+    return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans"])
+
+
+def _text_key(text: str) -> dict[str, Column]:
+    return dict(zip(TEXT_KEY, [F.xxhash64(text), F.xxhash64(text, F.lit("check")), F.octet_length(text)]))
+
+
+def _searched(docs: DataFrame, block: Broadcast) -> DataFrame:
+    """``TEXT_KEY, ranges, items`` of the different texts in which a block occurs; stored."""
+
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        windows = block_windows(block.value)
+        for texts in batches:
+            found = [windows.find(text_words(text)) for text in texts]
+            ranges = [[{"start": a, "end": b} for a, b in covered(ranges)] for ranges, _ in found]
+            yield pd.DataFrame({"ranges": ranges, "items": [list(items) for _, items in found]})
+
+    search.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    found = docs.select("text").withColumns(_text_key("text")).select(*TEXT_KEY, F.pandas_udf(search, FOUND).asNondeterministic()("text").alias("found"))
+    return stored(found.where(F.size("found.ranges") > 0).select(*TEXT_KEY, "found.*").dropDuplicates(TEXT_KEY), "block-hits")
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``docs`` and a last column, ``hits``: each text's words, hit words, the items found and the hit spans in the original text."""
+    context = docs.sparkSession.sparkContext
+    blocks = [context.broadcast(block) for block in benchmark_blocks(benchmark, block_words)]
+    name = spare_name(docs, "hits")
 
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        windows = block_windows(blocks[0].value)
         for texts in batches:
-            ranges: list[list[tuple[int, int]]] = [[] for _ in texts]
-            items: list[set[str | None]] = [set() for _ in texts]
-            sizes = [0] * len(texts)
-            for block in blocks.value:
-                windows = block_windows(block)
-                for row, text in enumerate(texts):
-                    words = text_words(text)
-                    found, owners = windows.find(words)
-                    sizes[row] = len(words)
-                    ranges[row] = covered(ranges[row] + found)
-                    items[row] |= owners
-            yield pd.DataFrame(
-                {
-                    "n_words": sizes,
-                    "n_hit": [sum(end - start for start, end in r) for r in ranges],
-                    "items": [sorted(i for i in found if i is not None) for found in items],
-                    "spans": [[{"start": a, "end": b} for a, b in original_spans(t, r)] for t, r in zip(texts, ranges)],
-                }
-            )
-
-    scan.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(scan, HITS).asNondeterministic()
+            yield _hits(texts, (windows.find(text_words(text)) for text in texts))
+
+    @F.pandas_udf(HITS)
+    def joined(texts: pd.Series, ranges: pd.Series, items: pd.Series) -> pd.DataFrame:
+        return _hits(texts, (([(r["start"], r["end"]) for r in rs], i) for rs, i in zip(ranges, items)))
+
+    if len(blocks) == 1:
+        scan.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+        return docs.withColumn(name, F.pandas_udf(scan, HITS).asNondeterministic()("text"))
+    found = reduce(DataFrame.unionByName, [_searched(docs, block) for block in blocks]).groupBy(TEXT_KEY).agg(
+        F.flatten(F.collect_list("ranges")).alias("ranges"), F.flatten(F.collect_list("items")).alias("items")
+    )
+    same = [F.col(f"f.{part}") == column for part, column in _text_key("d.text").items()]
+    rows = docs.alias("d").join(found.alias("f"), reduce(Column.__and__, same), "left")
+    none = [F.coalesce(f"f.{c}", F.array().cast(found.schema[c].dataType)) for c in ("ranges", "items")]
+    return rows.select("d.*", joined("d.text", *none).alias(name))
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs."""
-    return docs.where(benchmark_hits(benchmark)("text")["n_hit"] == 0)
+    found = benchmark_hits(docs, benchmark)
+    return found.where(F.col(found.columns[-1])["n_hit"] == 0).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much benchmark text each document of the corpus holds, and of which items."""
-    hits = benchmark_hits(landing(spark, tables_dir, "benchmark"))
-    found = landing(spark, tables_dir, "documents").select("doc_id", hits("text").alias("hits"))
-    return found.select(
+    docs = landing(spark, tables_dir, "documents").select("doc_id", "text")
+    return benchmark_hits(docs, landing(spark, tables_dir, "benchmark")).select(
         "doc_id",
         "hits.n_words",
         "hits.n_hit",
