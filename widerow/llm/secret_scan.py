@@ -4,7 +4,7 @@ Three patterns find secrets by their form. Beyond these, candidate strings are r
 (hexadecimal, or base 64 with its URL form) that are at least one window long. A window slides over each run, keeping the
 count of every character and the Shannon entropy that follows from the counts, so each step costs the same.
 Windows above the class's entropy become spans. Parts of a run that are on the allow-list of harmless strings, such as
-UUIDs and alphabets, are left out, and the rest of the run is still read. The allow-list never removes a span that a pattern found.
+UUIDs, alphabets, and names made of words, are left out, and the rest of the run is still read. The allow-list never removes a span that a pattern found.
 
 Defined results: a null or empty text has no secrets. Texts are read whole. Repeated rows are scanned alike, an empty
 table gives an empty result, and extra columns are ignored.
@@ -44,6 +44,10 @@ CLASSES = (
 UUID = re.compile(r"(?i)(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])")
 HARMLESS = re.compile(r"(?i)example|placeholder|xxxxxx|abcdefgh|12345678")
 PART = re.compile(r"[A-Za-z0-9+]+")
+#: The words and numbers of a name such as getElementById; random strings have far shorter ones.
+WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+|\+")
+WORD_LETTERS = 3
+LONG_HEX = re.compile(r"[0-9a-fA-F]{24,}")
 #: A path of words is harmless, but for single parts of a window or more.
 WORD_PATH = re.compile(r"(?i)/?(?:[a-z_-]+/){2,}[a-z_-]*")
 
@@ -56,11 +60,15 @@ def without(start: int, end: int, cuts: list[tuple[int, int]]) -> Iterator[tuple
         start = max(start, after)
 
 
+def is_name(part: str) -> bool:
+    """Whether a part of a run is made of words of ``WORD_LETTERS`` letters or more on average."""
+    return len(part) >= WORD_LETTERS * len(WORDS.findall(part)) and not LONG_HEX.fullmatch(part)
+
+
 def candidates(run: str) -> Iterator[tuple[int, int]]:
     """The ranges of a run that are not on the allow-list."""
     harmless = [m.span() for m in UUID.finditer(run)]
-    if HARMLESS.search(run):
-        harmless += [m.span() for m in PART.finditer(run) if HARMLESS.search(m.group())]
+    harmless += [m.span() for m in PART.finditer(run) if is_name(m.group()) or HARMLESS.search(m.group())]
     in_path = WORD_PATH.fullmatch(run)
     for start, end in without(0, len(run), harmless):
         if in_path or WORD_PATH.fullmatch(run, start, end):
