@@ -38,7 +38,7 @@ def range_of(key: Column, splitters: list[int]) -> Column:
     if not splitters:
         return F.lit(0)
     steps = [1 << bit for bit in reversed(range(len(splitters).bit_length()))]
-    held = F.transform(F.split(F.lit(",".join(map(str, splitters))), ","), lambda s: s.cast("long"))
+    held = F.lit(splitters).cast("array<long>")
     return F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(F.get(held, at + step - 1) <= key, at + step).otherwise(at))
 
 
