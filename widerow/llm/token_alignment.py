@@ -221,7 +221,8 @@ def alignment_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     rows = stored(groups.withColumn("groups_sha256", digest).drop("groups"), "token-groups")
     links = rows.select("row_no", F.explode("pairs").alias("p")).select("row_no", "p.pair", "p.links")
-    sums = links.join(stored(pair_counts(rows), "pair-counts"), "pair").groupBy("row_no").agg(
+    counts = stored(pair_counts(rows), "pair-counts").hint("shuffle_hash")
+    sums = links.join(counts, "pair").groupBy("row_no").agg(
         F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"), F.sum(F.col("links") * F.col("count")).alias("count_sum")
     )
     none = F.lit(0).cast("long")
