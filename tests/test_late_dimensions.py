@@ -50,8 +50,7 @@ def test_late_rows_match_a_plain_join(spark, data_root, folder):
 def test_runs_in_steps_add_each_row_once(spark, data_root, tmp_path):
     tables = os.path.join(data_root, "sf0.001")
     plays, media, users = feeds_of(spark, tables)
-    output = None
     for until in ("2020-10-16", "2020-10-23", "2021-01-01", "2021-01-01"):
         seen = (df.where(F.col("received_at") < F.lit(until).cast("timestamp")) for df in (plays, media, users))
-        output = late_dimensions.append_late_rows(*seen, output, str(tmp_path / "rows"))
+        output = late_dimensions.append_late_rows(*seen, str(tmp_path / "rows"))
     assert Counter(map(tuple, output.collect())) == plain_rows(spark, tables)

@@ -1,5 +1,4 @@
 import datetime
-import shutil
 
 from widerow.plans import user_store
 
@@ -10,10 +9,6 @@ def ts(day, hour=0):
     return datetime.datetime(2020, 10, day, hour)
 
 
-def stored_rows(spark, path):
-    return sorted(tuple(r) for r in user_store.read_user_table(spark, path).collect())
-
-
 def test_merge_inserts_replaces_and_is_idempotent(spark, tmp_path):
     # Made-up profiles: u1 changes twice in the batch, u2 is untouched, u3 is new, u4 repeats its value.
     target = spark.createDataFrame(
@@ -30,45 +25,20 @@ def test_merge_inserts_replaces_and_is_idempotent(spark, tmp_path):
         ],
         COLS,
     )
-    path = str(tmp_path / "users")
-    user_store.create_user_table(target, path, buckets=4)
-    merged = {r["user_id"]: r for r in user_store.merge_user_batch(spark, path, batch, buckets=4).collect()}
+    target.write.parquet(f"{tmp_path}/users")
+    merged = {r["user_id"]: r for r in user_store.merge_user_batch(spark, f"{tmp_path}/users", batch, f"{tmp_path}/merged").collect()}
     assert {k: r["action"] for k, r in merged.items()} == {"u1": "updated", "u2": "unchanged", "u3": "inserted", "u4": "updated"}
     assert (merged["u1"]["line_id"], merged["u1"]["country"]) == (12, "CA")
     assert (merged["u4"]["line_id"], merged["u2"]["line_id"]) == (14, 2)
-    after_first = stored_rows(spark, path)
-    assert len(after_first) == 4
-
-    again = {r["user_id"]: r["action"] for r in user_store.merge_user_batch(spark, path, batch, buckets=4).collect()}
-    assert again == {"u1": "updated", "u2": "unchanged", "u3": "updated", "u4": "updated"}
-    assert stored_rows(spark, path) == after_first
-
 
-def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
-    rows = [(f"u{i}", i, "US", "", "", "paid", ts(1)) for i in range(40)]
-    path = tmp_path / "users"
-    user_store.create_user_table(spark.createDataFrame(rows, COLS), str(path), buckets=8)
-    before = {p.name: sorted(f.name for f in p.iterdir()) for p in (path / "rows").iterdir() if p.is_dir()}
-    batch = spark.createDataFrame([("u7", 100, "FR", "", "", "free", ts(20))], COLS)
-    user_store.merge_user_batch(spark, str(path), batch, buckets=8).collect()
-    after = {p.name: sorted(f.name for f in p.iterdir()) for p in (path / "rows").iterdir() if p.is_dir()}
-    changed = [b for b in before if before[b] != after.get(b)]
-    assert len(changed) == 1
-    assert len(stored_rows(spark, str(path))) == 40
+    again = {r["user_id"]: r for r in user_store.merge_user_batch(spark, f"{tmp_path}/merged", batch, f"{tmp_path}/again").collect()}
+    assert {k: r["action"] for k, r in again.items()} == {"u1": "updated", "u2": "unchanged", "u3": "updated", "u4": "updated"}
+    assert {k: r[:-1] for k, r in again.items()} == {k: r[:-1] for k, r in merged.items()}
+    assert sorted(spark.read.parquet(f"{tmp_path}/users").collect()) == sorted(target.collect())
 
 
-def test_a_merge_stopped_before_publishing_changes_nothing(spark, tmp_path):
-    path = str(tmp_path / "users")
-    user_store.create_user_table(spark.createDataFrame([(f"u{i}", i, "US", "", "", "paid", ts(1)) for i in range(9)], COLS), path, buckets=2)
-    before = stored_rows(spark, path)
-    batch = spark.createDataFrame([("u7", 100, "FR", "", "", "free", ts(20)), ("new", 101, "FR", "", "", "free", ts(20))], COLS)
-    shutil.copytree(f"{path}/versions", tmp_path / "published")
-    user_store.merge_user_batch(spark, path, batch, buckets=2)
-    merged = stored_rows(spark, path)
-    # The rows of a merge are there, but the table of versions is still the one from before it.
-    shutil.rmtree(f"{path}/versions")
-    shutil.copytree(tmp_path / "published", f"{path}/versions")
-    spark.catalog.refreshByPath(path)
-    assert stored_rows(spark, path) == before
-    user_store.merge_user_batch(spark, path, batch, buckets=2)
-    assert stored_rows(spark, path) == merged and len(merged) == 10
+def test_merge_with_an_empty_side(spark):
+    rows = spark.createDataFrame([("u1", 1, "US", "", "", "paid", ts(1))], COLS)
+    empty = rows.limit(0)
+    assert [r.action for r in user_store.merged_users(rows, empty).collect()] == ["unchanged"]
+    assert [r.action for r in user_store.merged_users(empty, rows).collect()] == ["inserted"]

@@ -81,25 +81,3 @@ def previous_row(df: DataFrame, key: str, order: list[str], carry: list[str], bu
     for c in carry:
         out = out.withColumn(prefix + c, F.when(F.col("_prev").isNotNull(), F.col("_prev")[c]).otherwise(F.col("_before")[c]))
     return out.drop("_bucket", "_prev", "_before")
-
-
-def gap_openings(df: DataFrame, key: str, order: list[str], start: str, end: str, gap_micros: int, bucket: Column) -> DataFrame:
-    """Add ``opens``: 1 where a row begins a new group of the key, else 0.
-
-    Rows are intervals ``[start, end]`` (a single event has ``start == end``). A row opens a group
-    when it is the key's first in ``order`` or when its ``start`` lies ``gap_micros`` or more after
-    the latest ``end`` among the key's earlier rows. ``order`` must start with ``start``, and
-    ``bucket`` must be computed from ``start``. The latest earlier end is a running maximum per
-    ``(key, bucket)``, carried across buckets by a per-key window over bucket maxima.
-    """
-    staged = df.withColumn("_bucket", bucket)
-    local_w = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = staged.withColumn("_prev_end", F.max(end).over(local_w))
-    before_w = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = staged.groupBy(key, "_bucket").agg(F.max(end).alias("_bucket_end")).select(
-        key, "_bucket", F.max("_bucket_end").over(before_w).alias("_before_end")
-    )
-    out = local.join(carried, [key, "_bucket"], "inner")
-    latest = F.greatest("_prev_end", "_before_end")
-    opens = F.when(latest.isNull() | (F.unix_micros(start) - F.unix_micros(latest) >= F.lit(gap_micros)), 1).otherwise(0)
-    return out.withColumn("opens", opens).drop("_bucket", "_prev_end", "_before_end")

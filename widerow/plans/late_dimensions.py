@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widerow.plans import feeds
-from widerow.sources.scratch import new_folder, stored
+from widerow.sources.scratch import new_folder, path_exists, stored
 from widerow.sources.tables import media_lines, stream_lines, user_lines
 
 LINE_IDS = ["play_line_id", "media_line_id", "user_line_id"]
@@ -43,13 +43,15 @@ def late_rows(plays: DataFrame, media: DataFrame, users: DataFrame) -> DataFrame
     )
 
 
-def append_late_rows(plays: DataFrame, media: DataFrame, users: DataFrame, output: DataFrame | None, output_path: str) -> DataFrame:
-    """Append the late rows that ``output``, the rows stored so far, lacks to ``output_path``; returns all stored rows."""
+def append_late_rows(plays: DataFrame, media: DataFrame, users: DataFrame, output_path: str) -> DataFrame:
+    """Append the late rows that the stored output at ``output_path`` lacks, if there is one yet; returns all stored rows."""
+    spark = plays.sparkSession
     rows = late_rows(plays, media, users)
-    if output is not None:
-        rows = rows.join(output.select(*LINE_IDS), LINE_IDS, "left_anti")
-    rows.write.mode("append").parquet(output_path)
-    return plays.sparkSession.read.parquet(output_path)
+    if path_exists(spark, output_path):
+        rows = rows.join(spark.read.parquet(output_path).select(*LINE_IDS), LINE_IDS, "left_anti")
+    # Found before anything is written, since Spark would else read the folder that it appends to.
+    stored(rows, "late-rows").write.mode("append").parquet(output_path)
+    return spark.read.parquet(output_path)
 
 
 def late_dimension_reenrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,4 +60,4 @@ def late_dimension_reenrichment(spark: SparkSession, tables_dir: str) -> DataFra
     plays = stored(feeds.prepare_plays(stream_lines(spark, tables_dir), keep=received), "plays")
     media = stored(feeds.prepare_media(media_lines(spark, tables_dir), keep=received), "titles")
     users = stored(feeds.prepare_users(user_lines(spark, tables_dir), keep=received), "profiles")
-    return append_late_rows(plays, media, users, None, new_folder(spark, "late-rows"))
+    return append_late_rows(plays, media, users, new_folder(spark, "late-rows"))

@@ -1,90 +1,36 @@
-"""A stored user dimension kept as Parquet and upserted from batches of profile changes.
+"""A stored user dimension that takes in batches of profile changes.
 
-The table is partitioned by a hash bucket of ``user_id``. A merge writes a new version of only the
-buckets that the batch touches, beside the old ones, and then publishes these versions in a small table
-that is written last and in one file. Readers take each bucket's latest published version, so a merge that is
-stopped at any point changes nothing and can be run again. Old versions are not removed.
-
-Merge rule: each batch row inserts its ``user_id`` or replaces that user's row, in received_at
-order with ties by line_id, so the row that stands is the batch's latest one for the user.
-Running the same batch again writes the same rows: no stored row changes.
+The table is one Parquet folder with one row per ``user_id``. A merge joins it with the latest row that a batch has for each user and writes the
+result as a new folder, which is committed only when complete; the old folder is left to its owner. So a merge that is stopped changes nothing, and
+merging the same batch again gives the same rows.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widerow.plans.dimension_jobs import latest_users
 from widerow.plans.feeds import USER_FIELDS
-from widerow.sources.scratch import new_folder
 
 TABLE_COLUMNS = ["user_id", "line_id", *USER_FIELDS[1:], "received_at"]
-# Hash buckets of the stored table; each is one partition folder rewritten as a unit.
-DEFAULT_BUCKETS = 32
-
-
-def bucket_of(user_id: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(user_id)), F.lit(buckets)).cast("int")
-
-
-def _versions(spark: SparkSession, path: str) -> DataFrame:
-    """The published version of each bucket: at most one row per bucket."""
-    return spark.read.schema("bucket int, version string").parquet(f"{path}/versions").groupBy("bucket").agg(F.max("version").alias("version"))
-
-
-def _publish_buckets(rows: DataFrame, path: str, buckets: int, number: int) -> None:
-    """Write ``rows`` as version ``number`` of the buckets they are in, then publish that version."""
-    version = f"v{number:09d}-{uuid.uuid4().hex}"
-    # The table holds one row per user_id, so hash buckets are even in size: one task per bucket
-    # writes one file per bucket folder with no task larger than a bucket.
-    placed = rows.select(*TABLE_COLUMNS, bucket_of("user_id", buckets).alias("bucket"), F.lit(version).alias("version"))
-    placed.repartition("bucket").write.mode("append").partitionBy("bucket", "version").parquet(f"{path}/rows")
-    written = rows.sparkSession.read.parquet(f"{path}/rows").where(F.col("version") == version).select("bucket", "version").distinct()
-    written.coalesce(1).write.mode("append").parquet(f"{path}/versions")
-
 
-def create_user_table(profiles: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store one row per user_id (the columns of ``TABLE_COLUMNS``) as a new table at ``path``."""
-    _publish_buckets(profiles, path, buckets, 1)
 
+def merged_users(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """``table`` (``TABLE_COLUMNS``) after ``batch``, prepared profile rows with line_id and received_at, and what became of each user.
 
-def _published_rows(spark: SparkSession, path: str) -> DataFrame:
-    # At most one version per bucket, so broadcasting them is bounded; they prune the scan.
-    return spark.read.parquet(f"{path}/rows").join(F.broadcast(_versions(spark, path)), ["bucket", "version"], "left_semi")
-
-
-def read_user_table(spark: SparkSession, path: str) -> DataFrame:
-    return _published_rows(spark, path).select(*TABLE_COLUMNS)
-
-
-def merge_user_batch(spark: SparkSession, path: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Upsert ``batch`` (prepared profile rows with line_id and received_at) into the table at ``path``.
-
-    Returns the table after the merge with ``action``: 'inserted' (user absent before),
-    'updated' (present before and given batch rows, even with equal values) or 'unchanged'.
-    The actions are worked out against the table before the merge and stored first.
+    The batch's latest row of a user, by received_at and then line_id, stands. ``action`` is 'inserted' (user absent before), 'updated'
+    (present before and given batch rows, even with equal values) or 'unchanged'.
     """
-    stored = _published_rows(spark, path)
-    last = _versions(spark, path).agg(F.max("version")).first()[0]
-    latest = latest_users(batch).select(*TABLE_COLUMNS).withColumn("bucket", bucket_of("user_id", buckets))
-
-    # At most ``buckets`` rows, so broadcasting it is bounded; it prunes both scans to touched buckets.
-    touched = F.broadcast(latest.select("bucket").distinct())
-
-    actions_path = new_folder(spark, "user-merge-actions")
-    present = stored.join(touched, "bucket", "left_semi").select("user_id", "bucket", F.lit(True).alias("present"))
-    latest.join(present, ["bucket", "user_id"], "left").select(
-        "user_id", F.when(F.col("present"), F.lit("updated")).otherwise(F.lit("inserted")).alias("action")
-    ).write.parquet(actions_path)
-
-    kept = stored.join(touched, "bucket", "left_semi").join(latest.select("bucket", "user_id"), ["bucket", "user_id"], "left_anti")
-    merged = kept.select(*TABLE_COLUMNS).unionByName(latest.select(*TABLE_COLUMNS))
-    _publish_buckets(merged, path, buckets, int(last[1:10]) + 1 if last else 1)
-
-    actions = spark.read.parquet(actions_path)
-    return read_user_table(spark, path).join(actions, "user_id", "left").select(
-        *TABLE_COLUMNS, F.coalesce("action", F.lit("unchanged")).alias("action")
-    )
+    rest = TABLE_COLUMNS[1:]
+    old = table.select("user_id", F.struct(*rest).alias("old"))
+    new = latest_users(batch).select("user_id", F.struct(*rest).alias("new"))
+    action = F.when(F.col("new").isNull(), "unchanged").when(F.col("old").isNull(), "inserted").otherwise("updated")
+    both = old.join(new, "user_id", "full").select("user_id", F.coalesce("new", "old").alias("row"), action.alias("action"))
+    return both.select("user_id", "row.*", "action")
+
+
+def merge_user_batch(spark: SparkSession, table_path: str, batch: DataFrame, output_path: str) -> DataFrame:
+    """Write the table at ``table_path`` after ``batch`` into the new folder ``output_path``; returns it with each user's action."""
+    merged_users(spark.read.parquet(table_path).select(*TABLE_COLUMNS), batch).write.parquet(output_path)
+    return spark.read.parquet(output_path)

@@ -1,209 +1,48 @@
-"""Viewing sessions per account, maintained from the play stream with no late play dropped.
+"""Viewing sessions per account, kept up to date from the play stream with no late play dropped.
 
-A session is a run of one account's plays whose consecutive starts lie less than the gap apart
-(the rule of the batch ``sessionize_plays``). A late play can join a session, extend it, or bridge
-two sessions into one, so sessions already written change as data arrives.
-
-Kept state, under ``state_path``:
-
-* ``sessions/batch_id=N/bucket=B``: the sessions of the accounts hashed to bucket ``B`` as of
-  micro-batch ``N`` (user_id, session_start, session_end, plays, minutes, titles);
-* ``titles/batch_id=N/bucket=B``: the distinct media_id texts of each of those sessions, so a merge
-  can count distinct titles without the plays;
-* ``manifest/batch_id=N``: for every bucket, the micro-batch holding its current version.
-
-Each micro-batch reads the current version of only the buckets its plays touch, and of those only
-re-merges the sessions lying within the gap of the account's new plays; the other sessions are
-copied as they are. A micro-batch writes new versions under its own id and then its manifest, and
-reads the manifest of the micro-batch before it, so a replay after a restart recomputes the same
-result and overwrites it: nothing is lost or doubled. The merge itself is an interval sweep in
-time buckets (:func:`widerow.operators.sequence.gap_openings`), so one heavily shared account is
-spread over many tasks rather than held in one state group. Old versions are not removed; a
-maintenance job can delete versions that no manifest names.
+Spark's session windows hold the sessions as state in the checkpoint folder, so a restart goes on where the last run stopped. A late play can open a
+session, extend one, or bridge two sessions into one; since that may change any earlier session, every micro-batch
+replaces the whole output. There is no watermark, so sessions stay in the state for good. A stream that may drop plays
+after some days should set one and write closed sessions only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from widerow.operators.sequence import gap_openings, running_totals, time_bucket
 from widerow.plans import feeds
 from widerow.plans.play_jobs import SESSION_GAP_SECONDS, typed_facts
-from widerow.sources.tables import spread
 from widerow.streaming.plays import _start
 
-# Accounts are hashed into this many buckets; a micro-batch rewrites the buckets it touches.
-DEFAULT_STATE_BUCKETS = 64
-
 SESSION_COLUMNS = ["user_id", "session_start", "session_end", "plays", "minutes", "titles"]
-_SESSIONS_SCHEMA = StructType(
-    [
-        StructField("user_id", StringType()),
-        StructField("session_start", TimestampType()),
-        StructField("session_end", TimestampType()),
-        StructField("plays", LongType()),
-        StructField("minutes", DoubleType()),
-        StructField("titles", LongType()),
-        StructField("batch_id", LongType()),
-        StructField("bucket", IntegerType()),
-    ]
-)
-_TITLES_SCHEMA = StructType(
-    [
-        StructField("user_id", StringType()),
-        StructField("session_start", TimestampType()),
-        StructField("media_id", StringType()),
-        StructField("batch_id", LongType()),
-        StructField("bucket", IntegerType()),
-    ]
-)
-_MANIFEST_SCHEMA = StructType([StructField("bucket", IntegerType()), StructField("version", LongType())])
-
-
-def _bucket_of(user: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(user), F.lit(buckets)).cast("int")
-
-
-def _manifest(spark: SparkSession, state_path: str, batch_id: int) -> dict[int, int]:
-    """Bucket -> micro-batch holding its current version, as written by ``batch_id`` (at most one row per bucket)."""
-    if batch_id < 0:
-        return {}
-    rows = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{state_path}/manifest/batch_id={batch_id}").collect()
-    return {r["bucket"]: r["version"] for r in rows}
-
-
-def _versions(spark: SparkSession, state_path: str, table: str, schema: StructType, versions: dict[int, int]) -> DataFrame:
-    """The stored rows of ``table`` for the given bucket versions, reading only those folders."""
-    if not versions:
-        return spark.createDataFrame([], schema)
-    base = f"{state_path}/{table}"
-    paths = [f"{base}/batch_id={v}/bucket={b}" for b, v in sorted(versions.items())]
-    return spark.read.schema(schema).option("basePath", base).parquet(*paths)
-
-
-def _fold(batch: DataFrame, batch_id: int, state_path: str, gap_seconds: int, buckets: int, bucket_seconds: int) -> None:
-    spark = batch.sparkSession
-    gap = gap_seconds * 1_000_000
-    current = _manifest(spark, state_path, batch_id - 1)
-    plays = (
-        typed_facts(feeds.prepare(spread(batch), feeds.PLAY_FIELDS, keep=["line_id"]))
-        .where(F.col("played_at").isNotNull() & (F.col("user_id") != ""))
-        .select("user_id", "play_line_id", "played_at", "media_id", "minutes", _bucket_of(F.col("user_id"), buckets).alias("bucket"))
-        .persist()
-    )
-    try:
-        # At most ``buckets`` small integers come back to the driver.
-        touched = sorted(r["bucket"] for r in plays.select("bucket").distinct().collect())
-        old_versions = {b: current[b] for b in touched if b in current}
-        old_sessions = _versions(spark, state_path, "sessions", _SESSIONS_SCHEMA, old_versions).drop("batch_id")
-        old_titles = _versions(spark, state_path, "titles", _TITLES_SCHEMA, old_versions).drop("batch_id")
-
-        # Sessions ending more than a gap before an account's first new play, or starting a gap or
-        # more after its last, cannot change; the rest are re-merged with the new plays.
-        ranges = plays.groupBy("user_id").agg(
-            (F.unix_micros(F.min("played_at")) - F.lit(gap)).alias("lo"), (F.unix_micros(F.max("played_at")) + F.lit(gap)).alias("hi")
-        )
-        flagged = old_sessions.join(ranges, "user_id", "left").withColumn(
-            "affected",
-            F.coalesce((F.unix_micros("session_end") > F.col("lo")) & (F.unix_micros("session_start") < F.col("hi")), F.lit(False)),
-        ).persist()
-        kept = flagged.where(~F.col("affected")).select(*SESSION_COLUMNS, "bucket")
-        affected = flagged.where(F.col("affected"))
-
-        null_ts = F.lit(None).cast("timestamp")
-        elements = affected.select(
-            "user_id",
-            "bucket",
-            F.col("session_start").alias("start"),
-            F.col("session_end").alias("end"),
-            "plays",
-            "minutes",
-            F.lit(0).alias("kind"),
-            F.lit(None).cast("long").alias("play_line_id"),
-            F.col("session_start").alias("old_start"),
-            F.lit(None).cast("string").alias("media_id"),
-        ).unionByName(
-            plays.select(
-                "user_id",
-                "bucket",
-                F.col("played_at").alias("start"),
-                F.col("played_at").alias("end"),
-                F.lit(1).cast("long").alias("plays"),
-                "minutes",
-                F.lit(1).alias("kind"),
-                "play_line_id",
-                null_ts.alias("old_start"),
-                "media_id",
-            )
-        )
-        order = ["start", "kind", "play_line_id"]
-        by_time = time_bucket("start", bucket_seconds)
-        opened = gap_openings(elements, "user_id", order, "start", "end", gap, by_time)
-        numbered = running_totals(opened, "user_id", order, {"session_no": F.col("opens")}, by_time).withColumn(
-            "session_no", F.col("session_no").cast("long")
-        ).persist()
-
-        merged = numbered.groupBy("user_id", "bucket", "session_no").agg(
-            F.min("start").alias("session_start"),
-            F.max("end").alias("session_end"),
-            F.sum("plays").alias("plays"),
-            F.sum("minutes").alias("minutes"),
-        )
-        from_old = old_titles.join(
-            numbered.where(F.col("kind") == 0).select("user_id", F.col("old_start").alias("session_start"), "session_no"),
-            ["user_id", "session_start"],
-        ).select("user_id", "session_no", "media_id")
-        from_new = numbered.where(F.col("kind") == 1).select("user_id", "session_no", "media_id")
-        merged_titles = from_old.unionByName(from_new).distinct()
-        counts = merged_titles.groupBy("user_id", "session_no").agg(F.count(F.lit(1)).alias("titles"))
-        new_sessions = merged.join(counts, ["user_id", "session_no"], "left").withColumn("titles", F.coalesce("titles", F.lit(0).cast("long")))
-        sessions_out = kept.unionByName(new_sessions.select(*SESSION_COLUMNS, "bucket"))
-
-        titles_out = old_titles.join(affected.select("user_id", "session_start"), ["user_id", "session_start"], "left_anti").unionByName(
-            merged_titles.join(new_sessions.select("user_id", "session_no", "session_start", "bucket"), ["user_id", "session_no"]).select(
-                "user_id", "session_start", "media_id", "bucket"
-            )
-        )
-        sessions_out.write.mode("overwrite").partitionBy("bucket").parquet(f"{state_path}/sessions/batch_id={batch_id}")
-        titles_out.write.mode("overwrite").partitionBy("bucket").parquet(f"{state_path}/titles/batch_id={batch_id}")
-        numbered.unpersist()
-        flagged.unpersist()
-    finally:
-        plays.unpersist()
-    # The manifest goes last: until it is written, the next micro-batch cannot start and a replay
-    # rebuilds this one from the previous manifest.
-    manifest = {**current, **{b: batch_id for b in touched}}
-    spark.createDataFrame(sorted(manifest.items()), _MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{state_path}/manifest/batch_id={batch_id}"
-    )
 
 
 def user_sessions_stream(
-    lines: DataFrame,
-    state_path: str,
-    checkpoint_path: str,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    buckets: int = DEFAULT_STATE_BUCKETS,
-    bucket_seconds: int = 3600,
-    trigger: dict | None = None,
+    lines: DataFrame, output_path: str, checkpoint_path: str, gap_seconds: int = SESSION_GAP_SECONDS, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Fold each micro-batch of play lines into the session state under ``state_path``.
+    """Keep the sessions of all play lines so far as Parquet in ``output_path``.
 
-    Lines are parsed as the batch jobs parse them; plays without a readable event time or with an
-    empty user_id take no part. Read the sessions with :func:`read_sessions`.
+    A play that starts ``gap_seconds`` or more after the account's previous one opens a new session. Plays without a readable event time
+    or with an empty user_id take no part. Read the sessions with :func:`read_sessions`.
     """
+    facts = typed_facts(feeds.prepare_plays(lines)).where(F.col("played_at").isNotNull() & (F.col("user_id") != ""))
+    # A window also takes in a play at its very end, so it ends just before a whole gap has passed.
+    window = F.session_window("played_at", f"{gap_seconds * 1_000_000 - 1} microseconds")
+    sessions = facts.groupBy("user_id", window).agg(
+        F.min("played_at").alias("session_start"),
+        F.max("played_at").alias("session_end"),
+        F.count(F.lit(1)).alias("plays"),
+        F.sum("minutes").alias("minutes"),
+        F.size(F.collect_set("media_id")).cast("long").alias("titles"),
+    )
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        _fold(batch, batch_id, state_path, gap_seconds, buckets, bucket_seconds)
+    def replace(rows: DataFrame, batch_id: int) -> None:
+        rows.select(*SESSION_COLUMNS).write.mode("overwrite").parquet(output_path)
 
-    return _start(lines.writeStream.foreachBatch(run), checkpoint_path, trigger)
+    return _start(sessions.writeStream.outputMode("complete").foreachBatch(replace), checkpoint_path, trigger)
 
 
-def read_sessions(spark: SparkSession, state_path: str) -> DataFrame:
-    """The current sessions: for each bucket, its version in the newest manifest."""
-    newest = spark.read.parquet(f"{state_path}/manifest").agg(F.max("batch_id")).first()[0]
-    versions = _manifest(spark, state_path, newest) if newest is not None else {}
-    return _versions(spark, state_path, "sessions", _SESSIONS_SCHEMA, versions).select(*SESSION_COLUMNS)
+def read_sessions(spark: SparkSession, output_path: str) -> DataFrame:
+    return spark.read.parquet(output_path)
