@@ -3,6 +3,9 @@
 Each stage takes the session, the documents its predecessor kept and the folder of the tables, and returns
 documents. ``run`` writes each stage's result as Parquet in the session's shared folder, and the next stage reads it back,
 so a lost executor never repeats an earlier stage.
+
+Null and empty texts, which have no lines to judge, are scored like any others, and at most one of them is left by the second stage. Repeated
+rows are one document from then on. Texts without words count nothing towards the size of their source. An empty table gives an empty result.
 """
 
 from __future__ import annotations
