@@ -45,17 +45,22 @@ def latest_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_users(feeds.prepare_users(user_lines(spark, tables_dir), keep=RECEIVED))
 
 
-def dedupe_plays_by_streamid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted plays with one copy per non-empty streamid (earliest received, then smallest line_id).
-
-    Plays whose streamid is '' (absent, null or nested) are all kept.
-    """
+def first_play_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of :func:`dedupe_plays_by_streamid` with their received_at."""
     plays = feeds.prepare(stream_lines(spark, tables_dir), feeds.PLAY_FIELDS, keep=RECEIVED, extra=["streamid"])
     # One aggregation: a play without a streamid is its own group (keyed also by its line_id), so
     # keyless plays neither merge nor form one large group.
     own = F.when(F.col("streamid") == "", F.col("line_id")).alias("own")
     first = plays.groupBy("streamid", own).agg(F.min(F.struct("received_at", "line_id", *feeds.PLAY_FIELDS)).alias("pick"))
-    return first.select(F.col("pick.line_id").alias("line_id"), "streamid", *[F.col(f"pick.{f}").alias(f) for f in feeds.PLAY_FIELDS])
+    return first.select("streamid", *[F.col(f"pick.{f}").alias(f) for f in [*RECEIVED, *feeds.PLAY_FIELDS]])
+
+
+def dedupe_plays_by_streamid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted plays with one copy per non-empty streamid (earliest received, then smallest line_id).
+
+    Plays whose streamid is '' (absent, null or nested) are all kept.
+    """
+    return first_play_copies(spark, tables_dir).select("line_id", "streamid", *feeds.PLAY_FIELDS)
 
 
 def user_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
