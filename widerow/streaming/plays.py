@@ -23,7 +23,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from widerow.plans import feeds
@@ -78,33 +77,40 @@ _DEDUPE_SCHEMA = StructType(
 )
 
 
-def _first_copy(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass the earliest row of a streamid unless the streamid was seen in an earlier micro-batch."""
-    rows = pd.concat(list(frames), ignore_index=True)
-    if state.exists:
-        return
-    state.update((True,))
-    yield rows.sort_values(["received_at", "line_id"]).head(1)[DEDUPE_COLUMNS]
+def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values(["received_at", "line_id"]).drop_duplicates("play")
+
+
+def _earliest_in_batch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The earliest copy of each play in one partition, reduced frame by frame so that a play with very many copies takes no room."""
+    found = [_earliest(rows) for rows in frames]
+    if found:
+        yield _earliest(pd.concat(found, ignore_index=True))
+
+
+def first_copies(plays: DataFrame) -> DataFrame:
+    """A stream of prepared plays (with line_id, received_at and streamid) without later copies of a play.
+
+    The plays must arrive in received_at order. A play with the same non-empty streamid as an earlier one is dropped; plays with an empty streamid
+    always pass. Copies within a micro-batch meet in one partition, which passes on the earliest by (received_at, line_id); Spark's
+    own state then drops those of plays that were seen before.
+    """
+    play = F.when(F.col("streamid") == "", F.concat(F.lit("line "), "line_id")).otherwise(F.concat(F.lit("stream "), "streamid"))
+    keyed = plays.withColumn("play", play).repartition("play")
+    return keyed.mapInPandas(_earliest_in_batch, keyed.schema).dropDuplicates(["play"]).drop("play")
 
 
 def dedupe_plays_stream(lines: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each accepted play unless a play with the same non-empty streamid arrived before it.
 
-    Seen streamids live in the query's state store, so they survive restarts. Within a micro-batch
-    the earliest copy by (received_at, line_id) is kept. Plays with an empty streamid bypass the
-    state and always pass, so they never form one oversized group.
+    Seen streamids live in the query's state store, so they survive restarts.
 
-    The state keeps one flag per streamid ever seen, so it grows with the plays; on large streams
+    The state keeps one key per play ever seen, so it grows with the plays; on large streams
     run it with the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``), which
     keeps state on local disk instead of executor memory.
     """
-    plays = _accepted_plays(lines, ["line_id", "received_at"], ["streamid"])
-    keyed = plays.where(F.col("streamid") != "").groupBy("streamid").applyInPandasWithState(
-        _first_copy, _DEDUPE_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    unkeyed = plays.where(F.col("streamid") == "").select(*DEDUPE_COLUMNS)
-    writer = keyed.unionByName(unkeyed).writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint_path, trigger, output_path)
+    plays = first_copies(_accepted_plays(lines, ["line_id", "received_at"], ["streamid"]))
+    return _start(plays.select(*DEDUPE_COLUMNS).writeStream.format("parquet").outputMode("append"), checkpoint_path, trigger, output_path)
 
 
 def read_deduped(spark: SparkSession, output_path: str) -> DataFrame:
