@@ -8,7 +8,7 @@ heavily shared account from landing in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from widerow.functions import typed
@@ -82,27 +82,31 @@ def play_gaps_per_user(spark: SparkSession, tables_dir: str, bucket_seconds: int
     return out.select("play_line_id", "user_id", gap.alias("gap_seconds"), F.col("prev_media_id"))
 
 
+def _apart(start: str, before: str, order: WindowSpec, gap_seconds: int) -> Column:
+    """1 where ``start`` lies ``gap_seconds`` or more after the previous row's ``before``, else 0."""
+    return F.when(F.unix_micros(start) - F.lag(F.unix_micros(before)).over(order) >= gap_seconds * 1_000_000, 1).otherwise(0)
+
+
 def sessionize_plays(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
-    """Viewing sessions per account: a play starting ``gap_seconds`` or more after the previous one opens a new session."""
-    facts = stored(
-        timed_facts(spark, tables_dir).where(F.col("user_id") != "").select("play_line_id", "user_id", "played_at", "media_id", "minutes"),
-        "timed-plays",
-    )
-    bucket = time_bucket("played_at", bucket_seconds)
-    with_prev = previous_row(facts, "user_id", ["played_at", "play_line_id"], ["played_at"], bucket)
-    starts = with_prev.withColumn(
-        "starts",
-        F.when(
-            F.col("prev_played_at").isNull()
-            | (F.unix_micros("played_at") - F.unix_micros("prev_played_at") >= F.lit(gap_seconds * 1_000_000)),
-            1,
-        ).otherwise(0),
+    """Viewing sessions per account: a play starting ``gap_seconds`` or more after the previous one opens a new session.
+
+    Plays are first gathered into runs within each hour of an account. However many plays an account has, it has few runs, so these can be put
+    in order in one task and joined into sessions across hours.
+    """
+    facts = timed_facts(spark, tables_dir).where(F.col("user_id") != "").withColumn("bucket", time_bucket("played_at", bucket_seconds))
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("played_at")
+    opened = facts.withColumn("opens", _apart("played_at", "played_at", in_bucket, gap_seconds))
+    parts = opened.withColumn("run", F.sum("opens").over(in_bucket)).groupBy("user_id", "bucket", "run", "media_id").agg(
+        F.min("played_at").alias("first_at"), F.max("played_at").alias("last_at"), F.count(F.lit(1)).alias("plays"), F.sum("minutes").alias("minutes")
     )
-    numbered = running_totals(stored(starts, "session-starts"), "user_id", ["played_at", "play_line_id"], {"session_no": F.col("starts")}, bucket)
-    return numbered.groupBy("user_id", "session_no").agg(
-        F.min("played_at").alias("session_start"),
-        F.max("played_at").alias("session_end"),
-        F.count(F.lit(1)).alias("plays"),
+    parts = stored(parts, "session-parts")
+    runs = parts.groupBy("user_id", "bucket", "run").agg(F.min("first_at").alias("run_start"), F.max("last_at").alias("run_end"))
+    in_order = Window.partitionBy("user_id").orderBy("run_start")
+    numbered = runs.withColumn("opens", _apart("run_start", "run_end", in_order, gap_seconds)).withColumn("session_no", F.sum("opens").over(in_order))
+    return parts.join(numbered.select("user_id", "bucket", "run", "session_no"), ["user_id", "bucket", "run"]).groupBy("user_id", "session_no").agg(
+        F.min("first_at").alias("session_start"),
+        F.max("last_at").alias("session_end"),
+        F.sum("plays").alias("plays"),
         F.sum("minutes").alias("minutes"),
         F.countDistinct("media_id").alias("titles"),
     ).drop("session_no")
