@@ -4,7 +4,7 @@ import io
 
 import pytest
 from corpus import saved
-from widerow.llm.warc import archived_pages_report, normalise, read_records, rewrite, write_archives
+from widerow.llm.warc import archived_pages_report, arrow_path, normalise, read_records, rewrite, write_archives
 
 LONG = "<p>é" + "x" * 200
 PAGES = [(1, "http://a/ü\r\nX: y", LONG), (2, None, LONG), (3, "http://b", None), (4, "http://b", ""), (5, "http://c", "short"), (6, "http://c", "short"), (0, "http://d", "\r\n\r\n" * 90), (None, "http://e", LONG)]
@@ -41,3 +41,15 @@ def test_cut_archives_fail():
 
 def test_empty_table(spark, tmp_path):
     assert read_records(normalise(write_archives(pages(spark, []), str(tmp_path / "w")))).count() == 0
+
+
+def test_paths_that_arrow_knows_by_another_name():
+    paths = ["s3a://bucket/a b", "s3n://bucket/x", "dbfs:/corpus/x", "dbfs:///corpus/x", "hdfs://name/x", "/local/x"]
+    assert [arrow_path(p) for p in paths] == ["s3://bucket/a b", "s3://bucket/x", "/dbfs/corpus/x", "/dbfs/corpus/x", "hdfs://name/x", "/local/x"]
+
+
+def test_unknown_stores_are_refused_before_any_task_runs(spark):
+    with pytest.raises(ValueError):
+        write_archives(pages(spark), "nowhere://bucket/x")
+    with pytest.raises(ValueError):
+        normalise(spark.createDataFrame([("nowhere://bucket/x.warc.gz",)], "archive string"))

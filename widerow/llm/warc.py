@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import gzip
 import math
+import re
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -43,8 +44,19 @@ END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def arrow_path(path: str) -> str:
+    """A Spark path as Arrow names it: Hadoop's names for S3 are ``s3``, and ``dbfs:/`` is mounted at ``/dbfs``."""
+    path = re.sub("^s3[an]://", "s3://", path)
+    return re.sub("^dbfs:/+", "/dbfs/", path)
+
+
+def file_store(path: str) -> tuple[FileSystem, str]:
+    """The store that holds ``path``, and its place there; a ValueError where Arrow cannot open such paths."""
+    return FileSystem.from_uri(arrow_path(path))
+
+
 def _create(path: str):
-    files, place = FileSystem.from_uri(path)
+    files, place = file_store(path)
     return files.open_output_stream(place, compression=None)
 
 
@@ -70,6 +82,9 @@ def page_record(page_id: int | None, url: str | None, html: str | None, digest:
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages`` (``page_id, url, html``) as one-stream archives, one for each task; returns ``archive`` (their paths)."""
+    # Also refuses a store that the tasks could not write to, before any of them starts.
+    files, place = file_store(folder)
+    files.create_dir(place)
     written_at = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     content = F.coalesce("html", F.lit(""))
     hashed = pages.select("page_id", "url", "html", F.sha2(content, 256).alias("digest"), F.octet_length(content).alias("size"))
@@ -91,8 +106,6 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     stream.write(page_record(**row, written_at=written_at))
         yield pa.RecordBatch.from_pydict({"archive": [path]})
 
-    files, place = FileSystem.from_uri(folder)
-    files.create_dir(place)
     return stored(records.mapInArrow(write, "archive string"), "archives")
 
 
@@ -144,7 +157,7 @@ def normalise(archives: DataFrame) -> DataFrame:
 
     def rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["archive"].to_pylist()):
-            files, place = FileSystem.from_uri(path)
+            files, place = file_store(path)
             target = f"{path.removesuffix('.warc.gz')}-records-{uuid4().hex[:8]}.warc.gz"
             with files.open_input_stream(place, compression=None) as source, _create(target) as out, _create(f"{target}.idx") as index:
                 rows = []
@@ -156,6 +169,9 @@ def normalise(archives: DataFrame) -> DataFrame:
                         rows = []
                 yield _batch(rows, INDEX)
 
+    store = F.regexp_extract("archive", "^[a-z0-9]+:", 0)
+    for one in archives.groupBy(store).agg(F.min("archive").alias("archive")).collect():
+        file_store(one["archive"])
     spread = archives.repartitionByRange(max(1, archives.count()), "archive")
     return stored(spread.mapInArrow(rewritten, INDEX), "archive-index")
 
@@ -178,7 +194,7 @@ def read_records(index: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 if row["archive"] != opened:
-                    files, place = FileSystem.from_uri(row["archive"])
+                    files, place = file_store(row["archive"])
                     opened, source = row["archive"], files.open_input_file(place)
                 source.seek(row["offset"])
                 head, _, content = zlib.decompress(source.read(row["length"]), 31).partition(END)
