@@ -86,15 +86,17 @@ def title_rank_within_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
 def plays_cube_gender_access_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct viewers over every subset of gender, access and birth decade.
 
-    ``rolled`` is the grouping bit mask: 4 gender, 2 access, 1 birth_decade rolled up.
+    ``rolled`` is the grouping bit mask: 4 gender, 2 access, 1 birth_decade rolled up. Rows are counted per viewer first, since a cube repeats
+    each of its input rows for every subtotal.
     """
     year = typed.four_digit_int("birth_year")
     facts = denormalized_facts(spark, tables_dir).withColumn("birth_decade", (F.floor(year / 10) * 10).cast("int"))
+    viewers = facts.groupBy("gender", "access", "birth_decade", "user_id").agg(F.count(F.lit(1)).alias("plays"))
     return (
-        facts.cube("gender", "access", "birth_decade")
+        viewers.cube("gender", "access", "birth_decade")
         .agg(
             F.grouping_id().cast("int").alias("rolled"),
-            F.count(F.lit(1)).alias("plays"),
+            F.sum("plays").alias("plays"),
             F.countDistinct("user_id").alias("users"),
         )
         .select("rolled", "gender", "access", "birth_decade", "plays", "users")
