@@ -1,5 +1,7 @@
 import collections
+import datetime
 import os
+import random
 
 import pytest
 from test_joins import prepared_rows
@@ -83,3 +85,28 @@ def test_dedupe_keeps_the_first_copy_of_each_streamid(spark, case):
     got = [r["line_id"] for r in dimension_jobs.dedupe_plays_by_streamid(spark, tables).collect()]
     assert len(got) == len(set(got))
     assert set(got) == kept
+
+
+def test_history_of_one_very_common_user_spans_many_parts(spark):
+    # Made-up profiles: two thirds have no user_id and arrive at one instant; most repeat the version before.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    draw = random.Random(3)
+    at = datetime.datetime(2020, 10, 4)
+    rows = [(n, at + datetime.timedelta(days=n // 2500), "" if n % 3 else f"u{n % 50}", draw.choice("AB"), "", "1980", "paid") for n in range(3000)]
+    users = spark.createDataFrame(rows, "line_id long, received_at timestamp, user_id string, country string, gender string, birth_year string, access string")
+    expected, last = {}, {}
+    for n, received, user, country, *_ in rows:
+        if last.get(user, (None,))[0] != country:
+            if user in last:
+                expected[last[user][1]][2:] = [received, False]
+            expected[n] = [user, received, None, True]
+            last[user] = (country, n)
+    for parts in (1, 7):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        try:
+            found = {r.line_id: [r.user_id, r.valid_from, r.valid_to, r.is_current] for r in dimension_jobs.profile_history(users).collect()}
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", 4)
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        assert found == expected

@@ -5,6 +5,9 @@ shared account holding a large share of all plays would serialize the job. Here
 cut into time buckets: the window runs per ``(key, bucket)``, a small per-bucket summary is
 windowed per key to carry totals and last rows across buckets, and the two are joined back on
 ``(key, bucket)``. The result is exact and equals the single-window result.
+
+Time buckets do not help where very many rows of a key share one time. :func:`in_ordered_parts` then cuts the rows into parts of about equal size
+wherever a key begins or ends, and :func:`neighbour` looks across the ends of parts.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from widerow.sources.scratch import stored
+
 # Default bucket width: one hour of event time.
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -81,3 +86,23 @@ def previous_row(df: DataFrame, key: str, order: list[str], carry: list[str], bu
     for c in carry:
         out = out.withColumn(prefix + c, F.when(F.col("_prev").isNotNull(), F.col("_prev")[c]).otherwise(F.col("_before")[c]))
     return out.drop("_bucket", "_prev", "_before")
+
+
+def in_ordered_parts(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df``, stored, with a number ``part`` that never falls along ``order``; rows of equal ``order`` share a part."""
+    return stored(df.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "ordered-parts")
+
+
+def neighbour(rows: DataFrame, key: str, order: list[str], carry: list[str], name: str, following: bool = False) -> DataFrame:
+    """Add ``name``: the struct of ``carry`` on the key's previous (or ``following``) row, NULL where it has none.
+
+    ``rows`` come from :func:`in_ordered_parts` with the same ``order``, which starts with ``key`` and is total; some of them may have been
+    dropped since. Only the row at the end of each part is looked at across parts, so what is sent to all tasks is bounded by the number of parts.
+    """
+    step, end = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    row = F.struct(F.col(key).alias("key"), F.struct(*carry).alias("values"))
+    ends = rows.groupBy("part").agg(end(row, F.struct(*order)).alias("end"))
+    beyond = ends.select("part", step("end").over(Window.orderBy("part")).alias("_beyond"))
+    near = rows.withColumn("_near", step(row).over(Window.partitionBy("part").orderBy(*order))).join(F.broadcast(beyond), "part")
+    found = F.coalesce("_near", "_beyond")
+    return near.withColumn(name, F.when(found["key"] == F.col(key), found["values"])).drop("_near", "_beyond")

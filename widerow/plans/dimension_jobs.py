@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widerow.functions import typed
+from widerow.operators.sequence import in_ordered_parts, neighbour
 from widerow.plans import feeds
 from widerow.plans.play_jobs import typed_facts
 from widerow.sources.tables import media_lines, stream_lines, user_lines
@@ -63,25 +64,30 @@ def dedupe_plays_by_streamid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_play_copies(spark, tables_dir).select("line_id", "streamid", *feeds.PLAY_FIELDS)
 
 
-def user_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's distinct consecutive profile versions with validity intervals."""
-    users = feeds.prepare_users(user_lines(spark, tables_dir), keep=RECEIVED)
-    values = feeds.USER_FIELDS[1:]
-    w = Window.partitionBy("user_id").orderBy("received_at", "line_id")
-    changed = users.withColumn("_prev", F.lag(F.struct(*values)).over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.struct(*values))
-    )
-    nxt = F.lead("received_at").over(w)
-    return changed.select(
+def profile_history(users: DataFrame) -> DataFrame:
+    """Each user's distinct consecutive versions of prepared profile rows, with validity intervals.
+
+    Profiles without a user_id belong together and may be very many, so rows are not gathered by user.
+    """
+    values, order = feeds.USER_FIELDS[1:], ["user_id", "received_at", "line_id"]
+    rows = neighbour(in_ordered_parts(users, order), "user_id", order, values, "before")
+    changed = rows.where(~F.col("before").eqNullSafe(F.struct(*values)))
+    versions = neighbour(changed, "user_id", order, ["received_at"], "after", following=True)
+    return versions.select(
         "user_id",
         "line_id",
         *values,
         F.col("received_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        F.col("after.received_at").alias("valid_to"),
+        F.col("after").isNull().alias("is_current"),
     )
 
 
+def user_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile history of every user of the landing tables."""
+    return profile_history(feeds.prepare_users(user_lines(spark, tables_dir), keep=RECEIVED))
+
+
 def asof_user_profile_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each play with the profile version of its user that had been received when the play happened.
 
