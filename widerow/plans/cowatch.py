@@ -22,7 +22,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from widerow.plans.play_jobs import typed_play_facts
-from widerow.sources.scratch import stored
+from widerow.sources.scratch import Rounds, stored
 
 #: Titles with fewer shared viewers do not count as watched together.
 LEAST_SHARED = 5
@@ -137,12 +137,13 @@ def pagerank(graph: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     totals = graph.groupBy("node").agg(F.sum("weight").alias("total"))
     shares = stored(graph.join(totals, "node").select("node", "neighbour", (F.col("weight") / F.col("total")).alias("share")), "rank-shares")
     nodes = totals.count()
-    ranks = stored(totals.select("node", F.lit(1 / max(nodes, 1)).alias("rank")), "ranks")
+    rounds = Rounds("ranks")
+    ranks = rounds.store(totals.select("node", F.lit(1 / max(nodes, 1)).alias("rank")))
     change = None
     while nodes and (change is None or change > tolerance):
         sent = shares.join(ranks, "node").groupBy(F.col("neighbour").alias("node")).agg(F.sum(F.col("rank") * F.col("share")).alias("sent"))
         new = F.lit((1 - damping) / nodes) + damping * F.col("sent")
-        ranks = stored(sent.join(ranks.withColumnRenamed("rank", "last"), "node").select("node", new.alias("rank"), F.abs(new - F.col("last")).alias("change")), "ranks")
+        ranks = rounds.store(sent.join(ranks.withColumnRenamed("rank", "last"), "node").select("node", new.alias("rank"), F.abs(new - F.col("last")).alias("change")))
         change = ranks.agg(F.max("change")).first()[0]
         ranks = ranks.drop("change")
     return ranks
@@ -158,14 +159,15 @@ def components(graph: DataFrame) -> DataFrame:
 
     Every round each node takes the least label among its neighbours and then the label of that label's node, until none changes.
     """
-    labels = stored(graph.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("label")), "labels")
+    rounds = Rounds("labels")
+    labels = rounds.store(graph.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("label")))
     changed = True
     while changed:
         around = graph.join(labels.select(F.col("node").alias("neighbour"), "label"), "neighbour").groupBy("node").agg(F.min("label").alias("least"))
         nearest = labels.join(around, "node").select("node", F.col("label").alias("last"), F.least("label", "least").alias("near"))
         further = labels.select(F.col("node").alias("near"), F.col("label").alias("far"))
         spread = nearest.join(further, "near").select("node", "last", F.least("near", "far").alias("label"))
-        labels = stored(spread, "labels")
+        labels = rounds.store(spread)
         changed = not labels.where("label <> last").isEmpty()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
@@ -176,23 +178,24 @@ def title_cowatch_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return components(neighbours(title_cowatch_pairs(spark, tables_dir))).withColumnRenamed("node", "media_id")
 
 
-def communities(graph: DataFrame, rounds: int = 30) -> DataFrame:
+def communities(graph: DataFrame, most_rounds: int = 30) -> DataFrame:
     """``node, community``: nodes that are tied more closely to each other than to others, by label propagation.
 
     In each round half of the nodes, chosen by a hash, take the label with the most weight among their neighbours, their own counting as
     one of them; ties go to the least label. The halves take turns, so that labels cannot swap for ever, and reruns agree. A community is named for its
-    least node. Rounds end when no node of either half changes, or after ``rounds``.
+    least node. Rounds end when no node of either half changes, or after ``most_rounds``.
     """
-    labels = stored(graph.select("node", F.col("node").alias("label")).distinct(), "labels")
+    rounds = Rounds("labels")
+    labels = rounds.store(graph.select("node", F.col("node").alias("label")).distinct())
     own = graph.groupBy("node").agg(F.max("weight").alias("weight")).select("node", F.col("node").alias("neighbour"), "weight")
     ties = stored(graph.unionByName(own), "ties")
     quiet = 0
-    for number in range(rounds):
+    for number in range(most_rounds):
         weights = ties.join(labels.select(F.col("node").alias("neighbour"), "label"), "neighbour").groupBy("node", "label").agg(F.sum("weight").alias("weight"))
         heaviest = weights.groupBy("node").agg(F.min(F.struct(-F.col("weight"), "label"))["label"].alias("wanted"))
         turn = F.pmod(F.xxhash64("node"), F.lit(2)) == number % 2
         moved = labels.join(heaviest, "node").select("node", F.col("label").alias("last"), F.when(turn, F.col("wanted")).otherwise(F.col("label")).alias("label"))
-        labels = stored(moved, "labels")
+        labels = rounds.store(moved)
         quiet = quiet + 1 if labels.where("label <> last").isEmpty() else 0
         if quiet == 2:
             break

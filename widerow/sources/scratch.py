@@ -52,3 +52,25 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Rounds:
+    """Stored results of an iteration, of which only the latest is kept.
+
+    A round is written whole before the one it was made from is deleted, so a lost executor never needs a deleted folder, and the disk holds two
+    rounds at most however many there are. Only folders that this object wrote are deleted.
+    """
+
+    def __init__(self, label: str) -> None:
+        self.label = label
+        self.path: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        path, last = new_folder(spark, self.label), self.path
+        df.write.parquet(path)
+        self.path = path
+        if last is not None:
+            jvm_path = spark._jvm.org.apache.hadoop.fs.Path(last)
+            jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+        return spark.read.parquet(path)
