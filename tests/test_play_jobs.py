@@ -137,3 +137,18 @@ def test_a_play_of_impossible_length_never_ends(spark, tmp_path):
     ]
     lines_frame(spark, lines).write.parquet(str(tmp_path / "stream_lines.parquet"))
     assert [tuple(r) for r in play_jobs.concurrent_streams_per_user(spark, str(tmp_path)).collect()] == [("u", 2, 2)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_active_accounts_equal_distinct_counts_of_each_span(spark, data_root, folder):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    tables = os.path.join(data_root, folder)
+    active = collections.defaultdict(set)
+    for r in play_jobs.timed_facts(spark, tables).where("user_id <> ''").select("user_id", "played_at").collect():
+        active[r.played_at.date()].add(r.user_id)
+
+    def within(day, span):
+        return len(set().union(*(active[d] for d in list(active) if 0 <= (day - d).days < span)))
+
+    expected = {(day, within(day, 1), within(day, 7), within(day, 28)) for day in active}
+    assert {tuple(r) for r in play_jobs.active_accounts_by_day(spark, tables).collect()} == expected

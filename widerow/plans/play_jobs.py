@@ -189,6 +189,31 @@ def weekly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def active_accounts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day with plays: the distinct accounts that played on it, in the 7 days ending with it and in the 28 days ending with it.
+
+    An account counts from an active day until its next one or until the span has passed, so it enters and leaves a count once for each
+    active day, and a running sum over days gives exact distinct counts without a copy of the account for every day of a span.
+    """
+    days = timed_facts(spark, tables_dir).where(F.col("user_id") != "").select("user_id", _unix_date("played_at").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+
+    def change(day: Column, daily: int, weekly: int, monthly: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(daily).alias("daily"), F.lit(weekly).alias("weekly"), F.lit(monthly).alias("monthly"))
+
+    day = F.col("day")
+    changes = F.array(
+        change(day, 1, 1, 1), change(F.least(day + 7, "following"), 0, -1, 0), change(F.least(day + 28, "following"), 0, 0, -1)
+    )
+    by_day = days.withColumn("following", following).select(F.inline(changes)).groupBy("day").agg(*[F.sum(c).alias(c) for c in ("daily", "weekly", "monthly")])
+    # One row per day, so this window is small.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = by_day.select("day", "daily", F.sum("weekly").over(so_far).alias("weekly"), F.sum("monthly").over(so_far).alias("monthly"))
+    return counts.where("daily > 0").select(
+        F.date_from_unix_date("day").alias("day"), F.col("daily").alias("accounts"), F.col("weekly").alias("accounts_7_days"), F.col("monthly").alias("accounts_28_days")
+    )
+
+
 def late_plays_report(spark: SparkSession, tables_dir: str, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Per UTC delivery date: timed plays, plays landing more than ``late_after_hours`` after they happened, largest delay."""
     plays = feeds.prepare_plays(stream_lines(spark, tables_dir), keep=["line_id", "received_at"])
