@@ -1,6 +1,8 @@
 import json
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -54,3 +56,14 @@ def test_a_bad_line_fails_the_run_beside_empty_feeds(spark, tmp_path, bad):
     with pytest.raises(Exception, match="rejected"):
         denormalize.denormalize(spark, *(str(tmp_path / feed) for feed in ("plays", "media", "users")), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_parsing_a_batch_takes_little_memory():
+    # Made-up lines of ten members each.
+    lines = pa.array([json.dumps({f"name{k}": f"{k}-{n:030d}" for k in range(10)}) for n in range(10_000)])
+    tracemalloc.start()
+    parsed = jsontext.parse_json_lines.func(lines)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(parsed) == 10_000 and parsed[7]["members"][3]["ftext"].as_py() == f"3-{7:030d}"
+    assert most < 6 * lines.nbytes
