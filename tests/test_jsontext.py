@@ -67,3 +67,11 @@ def test_parsing_a_batch_takes_little_memory():
     tracemalloc.stop()
     assert len(parsed) == 10_000 and parsed[7]["members"][3]["ftext"].as_py() == f"3-{7:030d}"
     assert most < 6 * lines.nbytes
+
+
+def test_exact_strings_need_every_name_once(spark):
+    good = ['{"b": "1", "a": "\\u00e9"}', '{"a": "", "b": "\\ud800"}']
+    bad = ['{"a": "x"}', '{"a": "x", "b": 1}', '{"a": "x", "b": null}', '{"a": "x", "b": "y", "c": "z"}', '{"a": "x", "b": "y", "b": "y"}', "[]", "", None]
+    lines = spark.createDataFrame([(line,) for line in good + bad], "line string")
+    read = lines.select(jsontext.exact_strings("line", ["a", "b"]).alias("t")).select("t.*").collect()
+    assert [tuple(r) for r in read] == [("é", "1"), ("", "\ufffd")] + [(None, None)] * len(bad)

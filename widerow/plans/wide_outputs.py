@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widerow.functions.jsontext import is_object, parsed
+from widerow.functions.jsontext import exact_strings
 from widerow.plans.denormalize import read_denormalized
 from widerow.plans.feeds import DENORM_FIELDS, MEDIA_FIELDS
 from widerow.sources.jsonl import read_lines, write_json_lines
@@ -42,13 +42,9 @@ def correct_titles(stored: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def checked_output(spark: SparkSession, path: str) -> DataFrame:
     """A stored wide output as 17 string columns; a line that is no object with exactly these string fields fails the run."""
-    doc, texts = F.col("doc"), F.col("texts")
-    lines = spread(read_lines(spark, path)).select("line", parsed("line").alias("doc"))
-    names = F.array_sort(F.transform(F.filter(doc["members"], lambda m: (m["kind"] == "string") & (m["count"] == 1)), lambda m: m["name"]))
-    right = is_object(doc) & (F.size(doc["members"]) == len(DENORM_FIELDS)) & (names == F.lit(sorted(DENORM_FIELDS)))
-    checked = lines.where(F.assert_true(F.coalesce(right, F.lit(False)), F.concat(F.lit("not a wide row: "), "line")).isNull())
-    read = checked.select(F.map_from_entries(F.transform(doc["members"], lambda m: F.struct(m["name"], m["text"]))).alias("texts"))
-    return read.select(*[texts[f].alias(f) for f in DENORM_FIELDS])
+    lines = spread(read_lines(spark, path)).select("line", exact_strings("line", DENORM_FIELDS).alias("texts"))
+    checked = lines.where(F.assert_true(F.col("texts.f0").isNotNull(), F.concat(F.lit("not a wide row: "), "line")).isNull())
+    return checked.select(*[F.col(f"texts.f{i}").alias(f) for i, f in enumerate(DENORM_FIELDS)])
 
 
 def compare_outputs(spark: SparkSession, left_path: str, right_path: str) -> DataFrame:
