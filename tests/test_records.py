@@ -7,8 +7,8 @@ import pytest
 from frames import lines_frame
 
 import brute
-from widerow.functions.jsontext import compact_json, decode, make_decoder
-from widerow.operators.records import join_json_datasets
+from widerow.functions.jsontext import compact_json, decode, make_decoder, whole_record
+from widerow.operators.records import document, join_json_datasets, join_records, merged_json
 from widerow.plans import denormalize as denorm
 from widerow.plans import feeds, join_jobs
 from widerow.sources.jsonl import read_json_records, read_lines, write_json_lines, write_lines
@@ -70,6 +70,24 @@ def test_compact_json_reads_back_equal(spark, small_dir):
                 assert json.loads(compact_json(decode(line, make_decoder()))) == without_nulls(json.loads(line))
 
 
+def test_json_merge_needs_names_and_json_only(spark):
+    pair = spark.createDataFrame([('{"b": 1.50, "a": [1], "c": 2}', '{"c": null, "a": "x"}')], "l string, r string")
+    docs = pair.select(*[whole_record(c).alias(c) for c in ("l", "r")]).select(*[document(c, ["json"]).alias(c) for c in ("l", "r")])
+    assert docs.schema["l"].dataType.elementType.fieldNames() == ["name", "json"]
+    assert docs.select(merged_json("l", "r").alias("line")).first().line == '{"a":"x","b":1.50}'
+
+
+def test_joined_records_carry_what_is_asked_for(spark):
+    left = lines_frame(spark, ['{"k": "a", "x": 1, "y": [2], "gone": 1}']).withColumnRenamed("line_id", "left_id")
+    right = lines_frame(spark, ['{"k": ["a"], "x": "", "gone": null}', '{"k": "b"}']).withColumnRenamed("line_id", "right_id")
+    whole = join_records(left, right, "k", "left_id", "right_id").first().doc
+    assert [tuple(m) for m in whole] == [
+        ("y", "left", "array", None, '"y":[2]'), ("k", "right", "array", None, '"k":["a"]'), ("x", "right", "string", "", '"x":""')
+    ]
+    short = join_records(left, right, "k", "left_id", "right_id", ["kind", "text"]).first().doc
+    assert [tuple(m) for m in short] == [tuple(m)[:4] for m in whole]
+
+
 def test_merge_records_match_plain_merge(spark, small_dir):
     lines = {t: {r.line_id: r.line for r in landing(spark, small_dir, t).collect()} for t in ("stream_lines", "media_lines")}
     found = collections.defaultdict(dict)
